@@ -1,0 +1,63 @@
+"""Running aggregates over ordered groups that stay balanced under skew.
+
+A plain ``Window.partitionBy(key).orderBy(pos)`` puts every row of one key in
+one task, so a key holding a third of all rows stalls the job. Here the
+ordering column is cut into fixed-width buckets: each bucket is scanned with
+its own window, per-bucket totals are combined in a small second window, and
+the two are joined back. No task holds more than one bucket of one key.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def _combine(kind: str, carry: Column, local: Column) -> Column:
+    if kind == "sum":
+        return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
+    if kind == "max":
+        return F.greatest(carry, local)
+    return F.least(carry, local)
+
+
+def running(df: DataFrame, keys: list[str], position: str, specs: dict[str, tuple[str, Column]],
+            bucket_width: int, exclusive: bool = False, tiebreak: list[str] | None = None) -> DataFrame:
+    """Add one running aggregate column per entry of ``specs``.
+
+    ``specs`` maps an output name to ``(kind, expression)`` where kind is
+    ``sum``, ``max`` or ``min``. Rows are ordered by the integral column
+    ``position`` (then ``tiebreak``) within ``keys``; with ``exclusive`` the
+    current row is left out of its own aggregate. Keys may be null.
+    """
+    tiebreak = tiebreak or []
+    bucket = F.floor(F.col(position) / F.lit(bucket_width)).cast("long")
+    data = df.withColumn("_bucket", bucket)
+    for name, (_, expr) in specs.items():
+        data = data.withColumn(f"_in_{name}", expr)
+
+    totals = data.groupBy(*keys, "_bucket").agg(
+        *[_AGG[kind](F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, (kind, _) in specs.items()])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, "_bucket", *[
+        _AGG[kind](F.col(f"_tot_{name}")).over(before).alias(f"_carry_{name}")
+        for name, (kind, _) in specs.items()])
+
+    end = -1 if exclusive else Window.currentRow
+    within = (Window.partitionBy(*keys, "_bucket").orderBy(position, *tiebreak)
+              .rowsBetween(Window.unboundedPreceding, end))
+    local = data.select("*", *[
+        _AGG[kind](F.col(f"_in_{name}")).over(within).alias(f"_local_{name}")
+        for name, (kind, _) in specs.items()])
+
+    cond = reduce(lambda a, b: a & b,
+                  [local[k].eqNullSafe(carry[k]) for k in keys] + [local["_bucket"] == carry["_bucket"]])
+    joined = local.join(carry, cond, "left")
+    out = joined.select(local["*"], *[F.col(f"_carry_{name}") for name in specs])
+    for name, (kind, _) in specs.items():
+        out = out.withColumn(name, _combine(kind, F.col(f"_carry_{name}"), F.col(f"_local_{name}")))
+    drop = ["_bucket"] + [f"_{p}_{n}" for n in specs for p in ("in", "carry", "local")]
+    return out.drop(*drop)

@@ -1,0 +1,55 @@
+"""Spark session settings and the shared working folder for written tables."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+DEFAULT_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "schemalens",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on (UTC, AQE)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    conf = dict(DEFAULT_CONF)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(extra or {})
+    for key, value in conf.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster this must be set by the deployment, since a machine-local
+    folder would not survive the loss of an executor. In local mode, when it
+    is unset, a fresh folder is created and registered.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    folder = tempfile.mkdtemp(prefix="schemalens-")
+    sc.setCheckpointDir(folder)
+    return (sc.getCheckpointDir() or folder).rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder under the checkpoint root for one run of ``job``."""
+    return f"{checkpoint_root(spark)}/schemalens/{job}/{uuid.uuid4().hex}"

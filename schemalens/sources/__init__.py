@@ -1,0 +1,9 @@
+"""Readers for the shared warehouse tables and the service's own log tables."""
+
+from schemalens.sources.tables import (
+    SHARED_TABLES,
+    SERVICE_SCHEMAS,
+    read_table,
+    read_shared,
+    stream_table,
+)
