@@ -24,40 +24,43 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.least(carry, local)
 
 
-def running(df: DataFrame, keys: list[str], position: str, specs: dict[str, tuple[str, Column]],
-            bucket_width: int, exclusive: bool = False, tiebreak: list[str] | None = None) -> DataFrame:
+def running(df: DataFrame, keys: list[str], position: str, specs: dict[str, tuple],
+            bucket_width: float, exclusive: bool = False, tiebreak: list[str] | None = None) -> DataFrame:
     """Add one running aggregate column per entry of ``specs``.
 
-    ``specs`` maps an output name to ``(kind, expression)`` where kind is
-    ``sum``, ``max`` or ``min``. Rows are ordered by the integral column
-    ``position`` (then ``tiebreak``) within ``keys``; with ``exclusive`` the
-    current row is left out of its own aggregate. Keys may be null.
+    ``specs`` maps an output name to ``(kind, expression)`` or
+    ``(kind, expression, exclusive)`` where kind is ``sum``, ``max`` or
+    ``min``. Rows are ordered by the numeric column ``position`` (then
+    ``tiebreak``) within ``keys``; an exclusive aggregate leaves the current
+    row out. Keys may be null. ``bucket_width`` is in units of ``position``
+    and bounds how much of one key a single task sees.
     """
     tiebreak = tiebreak or []
+    specs = {name: (spec[0], spec[1], spec[2] if len(spec) > 2 else exclusive) for name, spec in specs.items()}
     bucket = F.floor(F.col(position) / F.lit(bucket_width)).cast("long")
     data = df.withColumn("_bucket", bucket)
-    for name, (_, expr) in specs.items():
+    for name, (_, expr, _) in specs.items():
         data = data.withColumn(f"_in_{name}", expr)
 
     totals = data.groupBy(*keys, "_bucket").agg(
-        *[_AGG[kind](F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, (kind, _) in specs.items()])
+        *[_AGG[kind](F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, (kind, _, _) in specs.items()])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, "_bucket", *[
         _AGG[kind](F.col(f"_tot_{name}")).over(before).alias(f"_carry_{name}")
-        for name, (kind, _) in specs.items()])
+        for name, (kind, _, _) in specs.items()])
 
-    end = -1 if exclusive else Window.currentRow
-    within = (Window.partitionBy(*keys, "_bucket").orderBy(position, *tiebreak)
-              .rowsBetween(Window.unboundedPreceding, end))
+    ordered = Window.partitionBy(*keys, "_bucket").orderBy(position, *tiebreak)
     local = data.select("*", *[
-        _AGG[kind](F.col(f"_in_{name}")).over(within).alias(f"_local_{name}")
-        for name, (kind, _) in specs.items()])
+        _AGG[kind](F.col(f"_in_{name}")).over(
+            ordered.rowsBetween(Window.unboundedPreceding, -1 if excl else Window.currentRow))
+        .alias(f"_local_{name}")
+        for name, (kind, _, excl) in specs.items()])
 
     cond = reduce(lambda a, b: a & b,
                   [local[k].eqNullSafe(carry[k]) for k in keys] + [local["_bucket"] == carry["_bucket"]])
     joined = local.join(carry, cond, "left")
     out = joined.select(local["*"], *[F.col(f"_carry_{name}") for name in specs])
-    for name, (kind, _) in specs.items():
+    for name, (kind, _, _) in specs.items():
         out = out.withColumn(name, _combine(kind, F.col(f"_carry_{name}"), F.col(f"_local_{name}")))
     drop = ["_bucket"] + [f"_{p}_{n}" for n in specs for p in ("in", "carry", "local")]
     return out.drop(*drop)

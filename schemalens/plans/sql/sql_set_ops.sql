@@ -1,0 +1,8 @@
+-- Nations with customers only, suppliers only, or both.
+WITH c AS (SELECT DISTINCT c_nationkey AS k FROM customer), s AS (SELECT DISTINCT s_nationkey AS k FROM supplier),
+u AS (SELECT k FROM c UNION SELECT k FROM s)
+SELECT u.k AS nationkey, n.n_name,
+       u.k IN (SELECT k FROM c) AS in_customers, u.k IN (SELECT k FROM s) AS in_suppliers,
+       CASE WHEN u.k IN (SELECT k FROM c INTERSECT SELECT k FROM s) THEN 'both'
+            WHEN u.k IN (SELECT k FROM c EXCEPT SELECT k FROM s) THEN 'customers_only' ELSE 'suppliers_only' END AS set_label
+FROM u LEFT JOIN nation n ON n.n_nationkey = u.k
