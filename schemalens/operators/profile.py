@@ -1,0 +1,285 @@
+"""Profiling of tables: row counts, null shares, distinct counts and samples.
+
+Each statistic is one aggregate per table computed in a single scan, with
+one output row per column produced by exploding an array of structs. No
+statistic collects a column's values into one group: samples are found by
+``k`` scans that each take the smallest value above the previous one, which
+needs no shuffle at all, however skewed the data.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import json
+import math
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+
+SAMPLE_TEXT_LIMIT = 80
+
+
+def is_scalar(data_type: T.DataType) -> bool:
+    return not isinstance(data_type, (T.ArrayType, T.MapType, T.StructType, T.VariantType))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def table_row_counts(spark: SparkSession, frames: dict[str, DataFrame | None]) -> DataFrame:
+    """Exact row count per table; a table that could not be opened gets null."""
+    parts = []
+    for name, df in frames.items():
+        if df is None:
+            parts.append(spark.createDataFrame([(name, None)], "table_name string, row_count bigint"))
+        else:
+            parts.append(df.select().agg(F.count(F.lit(1)).alias("row_count"))
+                         .select(F.lit(name).alias("table_name"), "row_count"))
+    return _union(parts)
+
+
+def _stats(name: str, df: DataFrame, columns: list[str], measures: dict[str, callable],
+           per_column=None) -> DataFrame:
+    """One row per column of ``columns`` with ``n_rows`` and one value per measure.
+
+    ``per_column(column_name, column)``, when given, builds the aggregate
+    itself instead of the measure functions.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(columns):
+        for m, fn in measures.items():
+            expr = per_column(c, df[f"`{c}`"]) if per_column else fn(df[f"`{c}`"])
+            aggs.append(expr.alias(f"_{m}_{i}"))
+    per_column = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), *[F.col(f"_{m}_{i}").alias(m) for m in measures])
+        for i, c in enumerate(columns)])
+    return (df.agg(*aggs)
+            .select(F.lit(name).alias("table_name"), F.col("_n").alias("n_rows"), F.inline(per_column)))
+
+
+def column_null_shares(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows, null rows and null share per column (NaN, '' and [] are not null)."""
+    parts = [_stats(name, df, df.columns, {"n_present": F.count}) for name, df in frames.items()
+             if df is not None and df.columns]
+    out = _union(parts)
+    n_null = (F.col("n_rows") - F.col("n_present")).cast("long")
+    return out.select("table_name", "column_name", "n_rows", n_null.alias("n_null"),
+                      F.when(F.col("n_rows") == 0, F.lit(0.0))
+                      .otherwise(n_null / F.col("n_rows")).alias("null_share"))
+
+
+# log2 of the HyperLogLog sketch size: relative standard error about 0.4%.
+HLL_LG_K = 16
+
+
+def sketchable(c: Column, data_type: T.DataType) -> Column:
+    """The column in a type HLL sketches accept (integers, strings, binary)."""
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.BooleanType)):
+        return c.cast("int")
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        # one text per distinct value, with -0.0 and 0.0 counted together
+        return F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
+def hll_estimate(c: Column, data_type: T.DataType, lg_k: int = HLL_LG_K) -> Column:
+    """Approximate distinct non-null values of ``c`` from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(c, data_type), lg_k))
+
+
+def approx_column_distinct(frames: dict[str, DataFrame], lg_k: int = HLL_LG_K) -> DataFrame:
+    """HyperLogLog estimates of distinct non-null values per scalar column.
+
+    One sketch per column is built in the same scan; sketches merge across
+    partitions, so no values are shuffled.
+    """
+    parts = []
+    for name, df in frames.items():
+        if df is None:
+            continue
+        fields = [f for f in df.schema.fields if is_scalar(f.dataType)]
+        types = {f.name: f.dataType for f in fields}
+        if fields:
+            parts.append(_stats(name, df, [f.name for f in fields],
+                                {"estimate": lambda c: c}, per_column=lambda c, col: hll_estimate(col, types[c], lg_k)))
+    return _union(parts).select("table_name", "column_name", F.col("estimate").cast("double"), "n_rows")
+
+
+def column_distinct_counts(frames: dict[str, DataFrame], columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """Exact distinct non-null values, present values and nulls per scalar column.
+
+    ``columns`` optionally limits the columns per table.
+    """
+    parts = []
+    for name, df in frames.items():
+        if df is None:
+            continue
+        cols = [f.name for f in df.schema.fields if is_scalar(f.dataType)]
+        if columns is not None:
+            cols = [c for c in cols if c in set(columns.get(name, []))]
+        if cols:
+            parts.append(_stats(name, df, cols, {"n_distinct": F.count_distinct, "n_present": F.count}))
+    out = _union(parts)
+    return out.select("table_name", "column_name", F.col("n_distinct").cast("long"),
+                      F.col("n_present").cast("long"),
+                      (F.col("n_rows") - F.col("n_present")).cast("long").alias("n_null"))
+
+
+def _value_hash(c: Column, data_type: T.DataType) -> Column:
+    """A 64-bit hash that is equal for equal values (-0.0 and 0.0 hash alike)."""
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        c = F.when(c == 0, F.lit(0.0).cast(data_type)).otherwise(c)
+    return F.when(c.isNotNull(), F.xxhash64(c))
+
+
+def column_uniqueness(spark: SparkSession, frames: dict[str, DataFrame],
+                      columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """``(table_name, column_name, n_present, n_null, is_unique)`` per scalar column.
+
+    Distinct 64-bit hashes are counted first, which shuffles 8 bytes per value
+    instead of the value: as many distinct hashes as values proves the values
+    distinct. Only a column with a few repeated hashes, which may be hash
+    collisions, is counted exactly. A column with more repeats than
+    ``16 + 8 * n^2 / 2^64`` (eight times the expected collisions) is not
+    unique except with vanishing probability.
+    """
+    parts = []
+    types = {}
+    for name, df in frames.items():
+        if df is None:
+            continue
+        fields = [f for f in df.schema.fields if is_scalar(f.dataType)
+                  and (columns is None or f.name in set(columns.get(name, [])))]
+        types.update({(name, f.name): f.dataType for f in fields})
+        if fields:
+            parts.append(_hash_stats(name, df, fields))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, column_name string, n_present bigint, "
+                                         "n_null bigint, is_unique boolean")
+    stats = _union(parts).collect()
+    rows, recheck = [], {}
+    for r in stats:
+        deficit = r.n_present - r.n_hashes
+        slack = 16 + 8 * (r.n_present ** 2) / 2.0 ** 64
+        if deficit == 0 or deficit > slack:
+            rows.append((r.table_name, r.column_name, r.n_present, r.n_rows - r.n_present,
+                         r.n_present > 0 and deficit == 0))
+        else:
+            recheck.setdefault(r.table_name, []).append(r.column_name)
+    result = spark.createDataFrame(rows, "table_name string, column_name string, n_present bigint, "
+                                         "n_null bigint, is_unique boolean")
+    if recheck:
+        exact = column_distinct_counts({t: frames[t] for t in recheck}, recheck).select(
+            "table_name", "column_name", "n_present", "n_null",
+            ((F.col("n_present") > 0) & (F.col("n_distinct") == F.col("n_present"))).alias("is_unique"))
+        result = result.unionByName(exact)
+    return result
+
+
+def _hash_stats(name: str, df: DataFrame, fields: list) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, f in enumerate(fields):
+        c = df[f"`{f.name}`"]
+        aggs += [F.count(c).alias(f"_p_{i}"), F.count_distinct(_value_hash(c, f.dataType)).alias(f"_h_{i}")]
+    per_column = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"_p_{i}").alias("n_present"),
+                 F.col(f"_h_{i}").alias("n_hashes")) for i, f in enumerate(fields)])
+    return df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("_n").alias("n_rows"), F.inline(per_column))
+
+
+def unique_column_candidates(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
+    """Scalar columns with at least one value and no non-null value twice."""
+    return (column_uniqueness(spark, frames).filter("is_unique")
+            .select("table_name", "column_name", F.col("n_present").alias("n_distinct"), "n_null"))
+
+
+def render_sample(value) -> str:
+    """Text for a sample value: strings verbatim, integers as digits, others unambiguous."""
+    if isinstance(value, str):
+        text = value
+    elif isinstance(value, bool):
+        text = "true" if value else "false"
+    elif isinstance(value, int):
+        text = str(value)
+    elif isinstance(value, float):
+        text = "NaN" if math.isnan(value) else repr(value)
+    elif isinstance(value, decimal.Decimal):
+        text = format(value, "f")
+    elif isinstance(value, (dt.datetime, dt.date)):
+        text = value.isoformat()
+    elif isinstance(value, (bytes, bytearray)):
+        text = value.hex()
+    elif isinstance(value, (list, tuple)):
+        text = "[" + ", ".join("null" if v is None else render_sample(v) for v in value) + "]"
+    else:
+        text = json.dumps(value, default=str)
+    return text[:SAMPLE_TEXT_LIMIT]
+
+
+def _table_samples(name: str, df: DataFrame, k: int, leave_out: set) -> list[tuple]:
+    """k passes over one table; pass j finds each column's smallest value above pass j-1's."""
+    orderable = [f for f in df.schema.fields
+                 if not isinstance(f.dataType, (T.MapType, T.VariantType)) and (name, f.name) not in leave_out
+                 and f.name not in leave_out]
+    previous: dict[str, object] = {}
+    active = [f for f in orderable]
+    rows = []
+    for rank in range(1, k + 1):
+        if not active:
+            break
+        aggs = []
+        for i, f in enumerate(active):
+            col = df[f"`{f.name}`"]
+            if f.name in previous:
+                col = F.when(col > F.lit(previous[f.name]).cast(f.dataType), col)
+            aggs.append(F.min(col).alias(f"_{i}"))
+        found = df.agg(*aggs).first()
+        still = []
+        for i, f in enumerate(active):
+            value = found[f"_{i}"]
+            if value is None:
+                continue
+            rows.append((name, f.name, rank, render_sample(value)))
+            previous[f.name] = value
+            still.append(f)
+        active = still
+    return rows
+
+
+def column_samples(spark: SparkSession, frames: dict[str, DataFrame], k: int = 3,
+                   leave_out=(), parallelism: int = 8) -> DataFrame:
+    """Up to ``k`` smallest distinct non-null values of every column, as text.
+
+    ``leave_out`` holds column names or ``(table, column)`` pairs that must not
+    be sampled, such as columns with personal data.
+    """
+    leave = set(leave_out)
+    tables = [(n, df) for n, df in frames.items() if df is not None]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(lambda item: _table_samples(item[0], item[1], k, leave), tables))
+    rows = [row for part in results for row in part]
+    return spark.createDataFrame(rows, "table_name string, column_name string, sample_rank int, value string")
+
+
+def scan_check(spark: SparkSession, frames: dict[str, DataFrame | None], catalog_columns: DataFrame) -> DataFrame:
+    """Compare each catalog column (table_name, column_name, data_type) with the file schema."""
+    actual = []
+    for name, df in frames.items():
+        if df is None:
+            continue
+        for f in df.schema.fields:
+            actual.append((name, f.name, f.dataType.simpleString()))
+    found = spark.createDataFrame(actual, "table_name string, column_name string, actual_type string")
+    listed = catalog_columns.select("table_name", "column_name", "data_type").dropDuplicates(
+        ["table_name", "column_name"])
+    joined = listed.join(found, ["table_name", "column_name"], "left")
+    present = F.col("actual_type").isNotNull()
+    return joined.select("table_name", "column_name", "data_type", present.alias("found"),
+                         (present & (F.lower("actual_type") == F.lower("data_type"))).alias("type_match"))
