@@ -1,0 +1,87 @@
+"""The declared foreign-key graph of each source: components and shortest join paths.
+
+Both are iterative Spark jobs over edge tables: each round is one join of
+the current frontier with the edges, and the frontier is checkpointed to the
+shared checkpoint folder so lineage stays short however many rounds a
+catalog needs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from schemalens.session import checkpoint_root
+
+
+def table_graph(columns: DataFrame, constraints: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes ``(source_id, table_name)`` and undirected edges ``(source_id, a, b)`` in both directions.
+
+    Edges come from FOREIGN KEY constraints between two different tables both
+    present in the catalog, matched by exact name.
+    """
+    nodes = columns.select("source_id", "table_name").distinct()
+    fk = (constraints.filter(F.upper(F.trim("kind")) == "FOREIGN KEY")
+          .select("source_id", F.col("table_name").alias("a"), F.col("to_table").alias("b"))
+          .filter(F.col("a") != F.col("b")).distinct())
+    fk = (fk.join(nodes.withColumnRenamed("table_name", "a"), ["source_id", "a"], "left_semi")
+          .join(nodes.withColumnRenamed("table_name", "b"), ["source_id", "b"], "left_semi"))
+    edges = fk.unionByName(fk.select("source_id", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    return nodes, edges
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Label propagation: each table takes the smallest name among itself and its
+    neighbours until no label changes; the label is the component's smallest name."""
+    labels = _materialise(nodes.select("source_id", "table_name", F.col("table_name").alias("component")))
+    for _ in range(max_rounds):
+        offered = (edges.join(labels.select("source_id", F.col("table_name").alias("b"), "component"),
+                              ["source_id", "b"])
+                   .groupBy("source_id", F.col("a").alias("table_name")).agg(F.min("component").alias("offer")))
+        updated = (labels.join(offered, ["source_id", "table_name"], "left")
+                   .select("source_id", "table_name",
+                           F.least("component", F.coalesce("offer", "component")).alias("component"),
+                           (F.col("offer") < F.col("component")).alias("_changed")))
+        updated = _materialise(updated)
+        changed = updated.filter("_changed").limit(1).count() > 0
+        labels = updated.drop("_changed")
+        if not changed:
+            break
+    sizes = labels.groupBy("source_id", "component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, ["source_id", "component"]).select(
+        "source_id", "table_name", "component", "component_size")
+
+
+def shortest_paths(edges: DataFrame, max_hops: int = 10_000) -> DataFrame:
+    """Fewest hops between every connected pair of tables, with one shortest path.
+
+    Breadth-first from all tables at once: round ``h`` extends the paths first
+    reached in round ``h - 1`` by one edge and keeps only pairs not reached
+    before; among equal-length paths the smallest list of intermediate tables
+    is kept, so the answer is deterministic.
+    """
+    frontier = _materialise(edges.select(
+        "source_id", F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("hops"),
+        F.array().cast("array<string>").alias("via")))
+    reached = frontier
+    hops = 1
+    while hops < max_hops:
+        step = (frontier.join(edges.withColumnRenamed("a", "dst"), ["source_id", "dst"])
+                .filter(F.col("b") != F.col("src"))
+                .select("source_id", "src", F.col("b").alias("dst"), F.lit(hops + 1).alias("hops"),
+                        F.concat("via", F.array("dst")).alias("via")))
+        step = step.join(reached.select("source_id", "src", "dst"), ["source_id", "src", "dst"], "left_anti")
+        step = (step.groupBy("source_id", "src", "dst")
+                .agg(F.min("hops").alias("hops"), F.min("via").alias("via")))
+        frontier = _materialise(step)
+        if frontier.limit(1).count() == 0:
+            break
+        reached = _materialise(reached.unionByName(frontier))
+        hops += 1
+    pairs = reached.filter(F.col("src") < F.col("dst"))
+    return pairs.select("source_id", F.col("src").alias("table_a"), F.col("dst").alias("table_b"),
+                        F.col("hops").cast("int"), "via")
