@@ -1,0 +1,133 @@
+"""Question-answering jobs over the service logs: intake, cache routing,
+prompts, cleaning, screening, the repair trace, outcomes and the SQL cache."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from schemalens.operators import monitoring as mon
+from schemalens.operators import questions as q
+from schemalens.operators.context import schema_contexts
+from schemalens.operators.prompts import generation_prompts as build_prompts
+from schemalens.session import run_folder
+from schemalens.sources.tables import read_table
+
+
+def _t(spark, base_dir, name):
+    return read_table(spark, base_dir, name)
+
+
+def routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.cache_routes(_t(spark, base_dir, "question_requests"), _t(spark, base_dir, "catalog_sources"),
+                          _t(spark, base_dir, "sql_cache_entries"), _t(spark, base_dir, "chat_turns"))
+
+
+def request_intake(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accept valid requests (defaults applied) and quarantine the rest with a reason."""
+    accepted, rejected = q.request_intake(_t(spark, base_dir, "question_requests"),
+                                          _t(spark, base_dir, "catalog_sources"))
+    out_dir = out_dir or run_folder(spark, "requests")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    accepted.write.mode("overwrite").parquet(f"{out_dir}/accepted")
+    return spark.read.parquet(f"{out_dir}/accepted")
+
+
+def cache_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return routes(spark, base_dir).select("request_id", "source_id", "question_key", "route", "cached_sql")
+
+
+def distinct_misses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.distinct_misses(routes(spark, base_dir))
+
+
+def generation_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prompts of uncached requests, with each source's catalog-only schema context."""
+    contexts = schema_contexts(_t(spark, base_dir, "raw_catalog_columns"),
+                               _t(spark, base_dir, "raw_catalog_constraints"))
+    return build_prompts(routes(spark, base_dir), contexts, _t(spark, base_dir, "chat_turns"))
+
+
+def clean_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.cleaned_statements(_t(spark, base_dir, "model_replies"))
+
+
+def screen_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.screened(q.cleaned_statements(_t(spark, base_dir, "model_replies"))).select(
+        "request_id", "attempt", "is_safe", "blocked_word")
+
+
+def blocked_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mon.blocked_word_counts(q.screened(q.cleaned_statements(_t(spark, base_dir, "model_replies"))))
+
+
+def repair_round(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.repair_trace(routes(spark, base_dir), _t(spark, base_dir, "model_replies"),
+                          _t(spark, base_dir, "execution_log"))
+
+
+def outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = routes(spark, base_dir)
+    trace = q.repair_trace(r, _t(spark, base_dir, "model_replies"), _t(spark, base_dir, "execution_log"))
+    return q.request_outcomes(r, trace, _t(spark, base_dir, "execution_log"))
+
+
+def request_outcomes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the answering run from the logs and write the answers table."""
+    out_dir = out_dir or run_folder(spark, "answers")
+    outcomes(spark, base_dir).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def repair_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return (outcomes(spark, base_dir).groupBy("route", "status", "attempts")
+            .agg(F.count_distinct("request_id").alias("n_requests")))
+
+
+def cache_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mon.cache_hit_rates(routes(spark, base_dir))
+
+
+def _write_cache(spark, frame: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    out_dir = out_dir or run_folder(spark, name)
+    frame.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def cache_merge(spark: SparkSession, base_dir: str, clear: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Write the merged cache as a new table version and return it."""
+    r = routes(spark, base_dir)
+    trace = q.repair_trace(r, _t(spark, base_dir, "model_replies"), _t(spark, base_dir, "execution_log"))
+    done = q.request_outcomes(r, trace, _t(spark, base_dir, "execution_log"))
+    merged = q.cache_merge(_t(spark, base_dir, "sql_cache_entries"), r, done, _t(spark, base_dir, "catalog_sources"),
+                           clear=clear)
+    return _write_cache(spark, merged, out_dir, "sql_cache")
+
+
+def cache_compact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    compacted = q.cache_compact(_t(spark, base_dir, "sql_cache_entries"), _t(spark, base_dir, "catalog_sources"))
+    return _write_cache(spark, compacted, out_dir, "sql_cache")
+
+
+def cache_clear(spark: SparkSession, base_dir: str, clear: bool = True, out_dir: str | None = None) -> DataFrame:
+    """A new cache version: empty when ``clear``, else the entries once each.
+
+    The previous version's files are left in place and stay readable.
+    """
+    cache = _t(spark, base_dir, "sql_cache_entries").dropDuplicates(["source_id", "question_key", "version"])
+    return _write_cache(spark, cache.limit(0) if clear else cache, out_dir, "sql_cache")
+
+
+def model_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mon.model_failure_rates(_t(spark, base_dir, "model_replies"))
+
+
+def top_questions(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return mon.top_questions(_t(spark, base_dir, "question_requests"), k)
+
+
+def approx_distinct_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mon.approx_distinct_questions(_t(spark, base_dir, "question_requests"))
+
+
+def execution_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mon.execution_latency_quantiles(_t(spark, base_dir, "execution_log"))
