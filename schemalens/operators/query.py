@@ -1,0 +1,115 @@
+"""Running generated SQL: refuse anything but one read-only query, then run it.
+
+Statements are refused before anything runs. Spark's own parser decides
+whether a statement is a single query (commands such as SET, CACHE or
+INSERT, and several statements, are not); a lexical pass over the text with
+literals and comments removed refuses SELECT ... INTO, script transforms and
+reflective calls. Accepted statements run in a separate session that sees only
+the source's tables, with file paths and variable substitution switched off.
+These checks reduce risk; read-only credentials on the data remain the real
+boundary.
+"""
+
+from __future__ import annotations
+
+import re
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
+
+_LITERALS_AND_COMMENTS = re.compile(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`[^`]*`|--[^\n]*|/\*.*?\*/", re.S)
+_UNSAFE_CALL = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\s*\(", re.I)
+_INTO = re.compile(r"\binto\b", re.I)
+_TRANSFORM = re.compile(r"\btransform\s*\(.*\busing\b", re.I | re.S)
+
+REFUSED, OK, FAILED = "refused", "ok", "failed"
+
+
+def _strip_trailing_semicolon(sql: str) -> str:
+    text = sql.strip()
+    return text[:-1].rstrip() if text.endswith(";") else text
+
+
+def lexical_refusal(sql: str) -> str | None:
+    """Why the statement text alone is refused, or None."""
+    code = _LITERALS_AND_COMMENTS.sub(" ", _strip_trailing_semicolon(sql))
+    if ";" in code:
+        return "several statements"
+    if _INTO.search(code):
+        return "SELECT ... INTO writes a table"
+    if _TRANSFORM.search(code):
+        return "script transform"
+    if _UNSAFE_CALL.search(code):
+        return "reflective call"
+    return None
+
+
+class QueryRunner:
+    """Checks and runs statements against a fixed set of tables.
+
+    The parser handle is internal to classic Spark sessions; without it the
+    runner refuses every statement rather than run one unchecked.
+    """
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+        session = spark.newSession()
+        session.conf.set("spark.sql.runSQLOnFiles", "false")
+        session.conf.set("spark.sql.variable.substitute", "false")
+        for name, df in tables.items():
+            if df is not None:
+                session.read.schema(df.schema).parquet(*df.inputFiles()).createOrReplaceTempView(name)
+        self.session = session
+        try:
+            self._parser = session._jsparkSession.sessionState().sqlParser()
+        except Exception:
+            self._parser = None
+
+    def plan_key(self, sql: str) -> tuple[str, str]:
+        """``(status, key)``: ``refused`` with a reason, or ``ok`` with the parsed
+        plan's text, which is equal for statements that differ only in comments
+        or spacing.
+
+        Text that Spark's query grammar does not accept as one query, whether
+        a command or not SQL at all, is refused without running.
+        """
+        if self._parser is None:
+            return REFUSED, "no parser available to check statements"
+        reason = lexical_refusal(sql)
+        if reason:
+            return REFUSED, reason
+        try:
+            return OK, self._parser.parseQuery(_strip_trailing_semicolon(sql)).toString()
+        except Exception as error:
+            return REFUSED, "not one read-only query: " + str(error).splitlines()[0][:300]
+
+    def run(self, sql: str) -> tuple[str, int | None, str | None]:
+        """``(status, row_count, error)`` of one statement already checked."""
+        try:
+            return OK, self.session.sql(_strip_trailing_semicolon(sql)).count(), None
+        except Exception as error:
+            return FAILED, None, str(error).splitlines()[0][:500]
+
+
+def run_statements(runner: QueryRunner, statements: list[tuple[str, bool]], parallelism: int = 8) -> list[tuple]:
+    """``(statement, status, row_count, error)`` for ``(statement, screened_safe)`` pairs.
+
+    Statements with equal parsed plans run once and share the result.
+    """
+    results: dict[str, tuple] = {}
+    by_plan: dict[str, list[str]] = {}
+    for sql, safe in statements:
+        if not safe:
+            results[sql] = (REFUSED, None, "forbidden word")
+            continue
+        status, key = runner.plan_key(sql)
+        if status == OK:
+            by_plan.setdefault(key, []).append(sql)
+        else:
+            results[sql] = (status, None, key)
+    groups = list(by_plan.values())
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcomes = list(pool.map(lambda group: runner.run(group[0]), groups))
+    for group, outcome in zip(groups, outcomes):
+        for sql in group:
+            results[sql] = outcome
+    return [(sql, *results[sql]) for sql, _ in statements]

@@ -1,0 +1,47 @@
+"""Running generated statements on the warehouse and writing result rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from schemalens.functions.text import blocked_word, clean_sql
+from schemalens.operators.query import QueryRunner, run_statements
+from schemalens.operators.sinks import json_rows
+from schemalens.plans.profiling import WAREHOUSE_SOURCE_ID
+from schemalens.session import run_folder
+from schemalens.sources.tables import SHARED_TABLES, read_shared, read_table
+
+
+def proposed_statements(spark: SparkSession, base_dir: str, source_id: int = WAREHOUSE_SOURCE_ID) -> DataFrame:
+    """Distinct statements proposed for a source: cleaned replies and cached SQL."""
+    replies = (read_table(spark, base_dir, "model_replies")
+               .filter((F.col("source_id") == source_id) & F.col("purpose").isin("generate", "repair")
+                       & F.col("reply").isNotNull())
+               .select(clean_sql("reply").alias("statement")))
+    cached = (read_table(spark, base_dir, "sql_cache_entries").filter(F.col("source_id") == source_id)
+              .select(F.col("sql").alias("statement")))
+    return replies.unionByName(cached).distinct()
+
+
+def run_query(spark: SparkSession, base_dir: str, parallelism: int = 8) -> DataFrame:
+    """Status and row count of every distinct statement proposed for the warehouse.
+
+    Statement texts are walked on the driver (each becomes its own Spark
+    query); the data they read stays distributed.
+    """
+    statements = proposed_statements(spark, base_dir).select(
+        "statement", blocked_word("statement").isNull().alias("safe"))
+    pairs = [(r.statement, r.safe) for r in statements.toLocalIterator()]
+    runner = QueryRunner(spark, read_shared(spark, base_dir, SHARED_TABLES))
+    rows = run_statements(runner, pairs, parallelism)
+    return spark.createDataFrame([(s, st, n) for s, st, n, _ in rows],
+                                 "statement string, status string, row_count bigint")
+
+
+def json_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order rows as JSON lines (price as an exact decimal), written and read back."""
+    orders = read_table(spark, base_dir, "orders").withColumn(
+        "o_totalprice", F.col("o_totalprice").cast("decimal(12,2)"))
+    out_dir = out_dir or run_folder(spark, "results")
+    json_rows(orders, keep=["o_orderkey"]).write.mode("overwrite").json(out_dir)
+    return spark.read.schema("o_orderkey bigint, row_json string").json(out_dir)
