@@ -45,12 +45,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table; service tables use their declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, with_file_order: bool = False) -> DataFrame:
+    """Read one table; service tables use their declared schema.
+
+    With ``with_file_order`` the frame carries ``_file`` and ``_row`` as in
+    :func:`stream_table`.
+    """
     reader = spark.read
     if name in SERVICE_SCHEMAS:
         reader = reader.schema(SERVICE_SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    frame = reader.parquet(table_path(base_dir, name))
+    if with_file_order:
+        frame = frame.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    return frame
 
 
 def read_shared(spark: SparkSession, base_dir: str, names=None) -> dict[str, DataFrame]:
@@ -68,10 +75,12 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
                  with_file_order: bool = False) -> DataFrame:
     """Read a table as a stream of newly arriving files in ``base_dir``.
 
-    With ``with_file_order`` the frame carries ``_file`` and ``_row`` (the row's
-    position in its file), which together give arrival order.
+    Files named ``<name>.parquet`` or ``<name>-<part>.parquet`` belong to the
+    table. With ``with_file_order`` the frame carries ``_file`` and ``_row``
+    (the row's position in its file), which together give arrival order.
     """
-    reader = spark.readStream.schema(SERVICE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = (spark.readStream.schema(SERVICE_SCHEMAS[name])
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     frame = reader.parquet(base_dir)

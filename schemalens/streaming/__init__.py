@@ -1,0 +1 @@
+"""Structured Streaming jobs over the service logs."""
