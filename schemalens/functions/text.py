@@ -59,6 +59,10 @@ def blocked_word(statement: Column | str) -> Column:
     stripped = F.regexp_replace(F.upper(_col(statement)), "'[^']*'", "")
     result = F.lit(None).cast("string")
     for word in reversed(FORBIDDEN_WORDS):
-        pattern = rf"(?<![\p{{L}}\p{{N}}_]){word}(?![\p{{L}}\p{{N}}_])"
-        result = F.when(stripped.rlike(pattern), F.lit(word)).otherwise(result)
-    return result
+        result = F.when(stripped.rlike(_whole_word("(?:" + word + ")")), F.lit(word)).otherwise(result)
+    # one combined match first, so that statements without any word take a single regex pass
+    return F.when(stripped.rlike(_whole_word("(?:" + "|".join(FORBIDDEN_WORDS) + ")")), result)
+
+
+def _whole_word(alternatives: str) -> str:
+    return rf"(?<![\p{{L}}\p{{N}}_]){alternatives}(?![\p{{L}}\p{{N}}_])"

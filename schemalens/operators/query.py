@@ -30,6 +30,16 @@ def _strip_trailing_semicolon(sql: str) -> str:
     return text[:-1].rstrip() if text.endswith(";") else text
 
 
+def without_comments(sql: str) -> str:
+    """The statement with comments removed, white space collapsed and one
+    trailing semicolon dropped; string literals and quoted names are kept."""
+    def keep_literals(match: re.Match) -> str:
+        text = match.group(0)
+        return " " if text.startswith(("--", "/*")) else text
+    code = _LITERALS_AND_COMMENTS.sub(keep_literals, sql)
+    return _strip_trailing_semicolon(" ".join(code.split()))
+
+
 def lexical_refusal(sql: str) -> str | None:
     """Why the statement text alone is refused, or None."""
     code = _LITERALS_AND_COMMENTS.sub(" ", _strip_trailing_semicolon(sql))
@@ -96,16 +106,19 @@ def run_statements(runner: QueryRunner, statements: list[tuple[str, bool]], para
     Statements with equal parsed plans run once and share the result.
     """
     results: dict[str, tuple] = {}
-    by_plan: dict[str, list[str]] = {}
+    by_text: dict[str, list[str]] = {}
     for sql, safe in statements:
         if not safe:
             results[sql] = (REFUSED, None, "forbidden word")
-            continue
-        status, key = runner.plan_key(sql)
+        else:
+            by_text.setdefault(without_comments(sql), []).append(sql)
+    by_plan: dict[str, list[str]] = {}
+    for texts in by_text.values():
+        status, key = runner.plan_key(texts[0])
         if status == OK:
-            by_plan.setdefault(key, []).append(sql)
+            by_plan.setdefault(key, []).extend(texts)
         else:
-            results[sql] = (status, None, key)
+            results.update({sql: (status, None, key) for sql in texts})
     groups = list(by_plan.values())
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(lambda group: runner.run(group[0]), groups))

@@ -75,7 +75,7 @@ def fit_roles(features: DataFrame, labels: DataFrame, seed: int = 7) -> Pipeline
     training = features.join(labels, ["source_id", "table_name"])
     indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label_index", featuresCol="features", numTrees=60, maxDepth=10,
+    forest = RandomForestClassifier(labelCol="label_index", featuresCol="features", numTrees=30, maxDepth=10,
                                     seed=seed)
     pipeline = Pipeline(stages=[indexer, assembler, forest])
     model = pipeline.fit(training)
