@@ -8,6 +8,8 @@ catalog needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from schemalens.session import checkpoint_root
@@ -67,21 +69,23 @@ def shortest_paths(edges: DataFrame, max_hops: int = 10_000) -> DataFrame:
     frontier = _materialise(edges.select(
         "source_id", F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("hops"),
         F.array().cast("array<string>").alias("via")))
-    reached = frontier
+    rounds = [frontier]
     hops = 1
     while hops < max_hops:
         step = (frontier.join(edges.withColumnRenamed("a", "dst"), ["source_id", "dst"])
                 .filter(F.col("b") != F.col("src"))
                 .select("source_id", "src", F.col("b").alias("dst"), F.lit(hops + 1).alias("hops"),
                         F.concat("via", F.array("dst")).alias("via")))
-        step = step.join(reached.select("source_id", "src", "dst"), ["source_id", "src", "dst"], "left_anti")
+        seen = reduce(DataFrame.unionByName, [r.select("source_id", "src", "dst") for r in rounds])
+        step = step.join(seen, ["source_id", "src", "dst"], "left_anti")
         step = (step.groupBy("source_id", "src", "dst")
                 .agg(F.min("hops").alias("hops"), F.min("via").alias("via")))
         frontier = _materialise(step)
         if frontier.limit(1).count() == 0:
             break
-        reached = _materialise(reached.unionByName(frontier))
+        rounds.append(frontier)
         hops += 1
+    reached = reduce(DataFrame.unionByName, rounds)
     pairs = reached.filter(F.col("src") < F.col("dst"))
     return pairs.select("source_id", F.col("src").alias("table_a"), F.col("dst").alias("table_b"),
                         F.col("hops").cast("int"), "via")
