@@ -158,7 +158,8 @@ def repair_trace(routes: DataFrame, replies: DataFrame, execution_log: DataFrame
     Attempt 1 uses the generation reply, attempts 2 and 3 the repair replies.
     An attempt is ``model_failed`` without a reply, ``blocked`` when screening
     names a word, ``ok`` when its execution logged no error and ``error``
-    otherwise; only an ``error`` leads to the next attempt.
+    otherwise, including a statement with no execution logged ("not run");
+    only an ``error`` leads to the next attempt.
     """
     uncached = routes.filter(F.col("route").isin("miss", "bypass")).select("request_id")
     attempts = uncached.select("request_id", F.explode(F.sequence(F.lit(1), F.lit(MAX_ATTEMPTS))).alias("attempt"))
@@ -168,10 +169,11 @@ def repair_trace(routes: DataFrame, replies: DataFrame, execution_log: DataFrame
               .join(executions(execution_log), ["request_id", "attempt"], "left"))
     outcome = (F.when(F.col("sql").isNull(), "model_failed")
                .when(F.col("blocked_word").isNotNull(), "blocked")
-               .when(F.col("exec_error").isNull(), "ok")
+               .when(F.col("_ran").isNotNull() & F.col("exec_error").isNull(), "ok")
                .otherwise("error"))
     error = (F.when(F.col("sql").isNull(), F.coalesce("model_error", F.lit("no reply")))
              .when(F.col("blocked_word").isNotNull(), F.concat(F.lit("forbidden word "), F.col("blocked_word")))
+             .when(F.col("_ran").isNull(), F.lit("not run"))
              .when(F.col("exec_error").isNotNull(), F.col("exec_error")))
     traced = joined.select("request_id", "attempt", "sql", outcome.alias("outcome"), error.alias("error"))
     # an attempt is reached when every earlier attempt ended in 'error'

@@ -22,7 +22,7 @@ MESSAGE_TYPE = "array<struct<role:string,content:string>>"
 def with_epochs(turns: DataFrame) -> DataFrame:
     """Distinct turns with ``epoch``: resets in the session with seq at most this one."""
     return running(distinct_turns(turns), ["session_id"], "seq",
-                   {"epoch": ("sum", F.when(F.col("role") == "reset", 1).otherwise(0))},
+                   {"epoch": ("total", F.when(F.col("role") == "reset", 1).otherwise(0))},
                    bucket_width=SEQ_BUCKET).withColumn("epoch", F.col("epoch").cast("long"))
 
 
@@ -36,7 +36,7 @@ def session_clear(turns: DataFrame) -> DataFrame:
     assistant turns in the same epoch."""
     epochs = with_epochs(turns)
     counted = running(epochs, ["session_id", "epoch"], "seq",
-                      {"n_history": ("sum", F.when(F.col("role").isin(*HISTORY_ROLES), 1).otherwise(0), True)},
+                      {"n_history": ("total", F.when(F.col("role").isin(*HISTORY_ROLES), 1).otherwise(0), True)},
                       bucket_width=SEQ_BUCKET)
     return (counted.filter(F.col("role") != "reset")
             .select("session_id", "seq", "role", "epoch", F.col("n_history").cast("long")))

@@ -29,10 +29,10 @@ ex AS (SELECT DISTINCT ON (request_id, attempt) request_id, attempt, error AS ex
 att AS (
   SELECT r.request_id, a.attempt, s.sql,
          CASE WHEN s.sql IS NULL THEN 'model_failed' WHEN s.blocked_word IS NOT NULL THEN 'blocked'
-              WHEN e.exec_error IS NULL THEN 'ok' ELSE 'error' END AS outcome,
+              WHEN e.ran IS NOT NULL AND e.exec_error IS NULL THEN 'ok' ELSE 'error' END AS outcome,
          CASE WHEN s.sql IS NULL THEN coalesce(f.model_error, 'no reply')
               WHEN s.blocked_word IS NOT NULL THEN 'forbidden word ' || s.blocked_word
-              ELSE e.exec_error END AS error
+              WHEN e.ran IS NULL THEN 'not run' ELSE e.exec_error END AS error
   FROM routes r CROSS JOIN (VALUES (1), (2), (3)) a(attempt)
   LEFT JOIN screened s ON s.request_id = r.request_id AND s.attempt = a.attempt
   LEFT JOIN fails f ON f.request_id = r.request_id AND f.attempt = a.attempt

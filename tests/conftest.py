@@ -45,3 +45,16 @@ def duck_views(base_dir: str):
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_views(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd():
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_views(odd)
