@@ -66,3 +66,16 @@ def blocked_word(statement: Column | str) -> Column:
 
 def _whole_word(alternatives: str) -> str:
     return rf"(?<![\p{{L}}\p{{N}}_]){alternatives}(?![\p{{L}}\p{{N}}_])"
+
+
+def error_class(error: Column | str) -> Column:
+    """The shape of an execution error: quoted names, string literals and
+    numbers masked, runs of white space made one space, outer space removed.
+
+    ``relation "orders" does not exist`` and ``relation "users" does not
+    exist`` share the class ``relation "?" does not exist``.
+    """
+    masked = F.regexp_replace(_col(error), r'"[^"]*"', '"?"')
+    masked = F.regexp_replace(masked, r"'[^']*'", "'?'")
+    masked = F.regexp_replace(masked, r"[0-9]+", "N")
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))

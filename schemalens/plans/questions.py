@@ -131,3 +131,8 @@ def approx_distinct_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def execution_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return mon.execution_latency_quantiles(_t(spark, base_dir, "execution_log"))
+
+
+def statement_error_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Execution errors per source and error class, to find systematic mistakes of generated SQL."""
+    return mon.statement_error_classes(_t(spark, base_dir, "execution_log"))

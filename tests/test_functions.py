@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from schemalens.functions.dialect import dialect_of
 from schemalens.functions.json_reply import analysis_reply
-from schemalens.functions.text import blocked_word, clean_sql, question_key
+from schemalens.functions.text import blocked_word, clean_sql, error_class, question_key
 
 SCREEN_CASES = [
     ("select 1;", None),
@@ -44,6 +44,17 @@ DIALECT_CASES = [
     ("other://h/d", "other"), ("  PostgreSQL://h/d ", "postgresql"), ("", None), ("   ", None), (None, None),
 ]
 
+ERROR_CASES = [
+    ('relation "orders" does not exist', 'relation "?" does not exist'),
+    ('column "a"."b" does not exist', 'column "?"."?" does not exist'),
+    ("invalid input syntax for type integer: 'abc'", "invalid input syntax for type integer: '?'"),
+    ("value 2147483648 is out of range at position 12", "value N is out of range at position N"),
+    ("  division   by\nzero ", "division by zero"),
+    ('unterminated "quote', 'unterminated "quote'),
+    ("", ""),
+    (None, None),
+]
+
 
 @pytest.mark.parametrize("statement,word", SCREEN_CASES)
 def test_screen(spark, statement, word):
@@ -56,6 +67,11 @@ def test_fences(spark, reply, cleaned):
     assert spark.createDataFrame([(reply,)], "r string").select(clean_sql("r")).first()[0] == cleaned
 
 
+@pytest.mark.parametrize("error,cls", ERROR_CASES)
+def test_error_class(spark, error, cls):
+    assert spark.createDataFrame([(error,)], "e string").select(error_class("e")).first()[0] == cls
+
+
 @pytest.mark.parametrize("url,dialect", DIALECT_CASES)
 def test_dialect(spark, url, dialect):
     assert spark.createDataFrame([(url,)], "u string").select(dialect_of("u")).first()[0] == dialect
