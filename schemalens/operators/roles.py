@@ -100,3 +100,25 @@ def agreement(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     overall = joined.agg(F.lit("all").alias("label"), F.count("*").alias("n_labels"),
                          F.avg((F.col("category") == F.col("label")).cast("double")).alias("agreement"))
     return overall.unionByName(per_label)
+
+
+def held_out_agreement(features: DataFrame, labels: DataFrame, folds: int = 3, seed: int = 7) -> DataFrame:
+    """Agreement of predictions made by models that never saw the table's source.
+
+    Labelled tables are split into ``folds`` groups by a hash of their
+    source, so tables of one source (which share naming habits) are never
+    both fitted and scored. Each group is predicted by a forest fitted on the
+    others; the predictions are scored together like :func:`agreement`.
+    """
+    fold = F.pmod(F.xxhash64("source_id"), F.lit(folds))
+    labelled = labels.withColumn("_fold", fold)
+    scored = []
+    for k in range(folds):
+        model = fit_roles(features, labelled.filter(F.col("_fold") != k).drop("_fold"), seed)
+        held = features.join(labelled.filter(F.col("_fold") == k).select("source_id", "table_name"),
+                             ["source_id", "table_name"], "left_semi")
+        scored.append(predict_roles(model, held))
+    predictions = scored[0]
+    for frame in scored[1:]:
+        predictions = predictions.unionByName(frame)
+    return agreement(predictions, labels)

@@ -4,7 +4,9 @@ import collections
 
 import duckdb
 
+from schemalens.operators import roles
 from schemalens.plans import discovery, graphs
+from schemalens.sources.tables import read_table
 
 EXPECTED_LINKS = {
     ("nation", "n_regionkey", "region", "r_regionkey", "one_to_many", "high"),
@@ -78,3 +80,14 @@ def test_join_paths_match_breadth_first_search(spark, sf001):
         path = [r.table_a, *r.via, r.table_b]
         assert len(path) == r.hops + 1
         assert all(path[i + 1] in adj[r.source_id][path[i]] for i in range(r.hops))
+
+
+def test_table_roles_generalise_to_unseen_sources(spark, sf001):
+    columns = read_table(spark, sf001, "raw_catalog_columns")
+    constraints = read_table(spark, sf001, "raw_catalog_constraints")
+    features = roles.table_features(columns, constraints).cache()
+    labels = roles.role_labels(read_table(spark, sf001, "analysis_replies"), columns).cache()
+    scores = {r.label: (r.n_labels, r.agreement) for r in roles.held_out_agreement(features, labels).collect()}
+    assert scores["all"][0] == labels.count()
+    assert scores["all"][1] >= 0.6
+    assert all(share >= 0.4 for label, (n, share) in scores.items() if label != "all" and n >= 100), scores
