@@ -45,21 +45,17 @@ def session_clear(turns: DataFrame) -> DataFrame:
 def session_history(turns: DataFrame, max_turns: int | None = None) -> DataFrame:
     """Each user or assistant turn with the earlier user and assistant turns of its epoch.
 
-    The history of a turn is inherently as long as its epoch so far;
-    ``max_turns`` keeps only the latest entries.
+    The history of a turn is inherently as long as its epoch so far, so the
+    output grows with the square of an epoch's length. ``max_turns`` keeps
+    only the latest entries through a sliding frame of that many rows, which
+    makes the work linear in the number of turns.
     """
-    epochs = with_epochs(turns)
-    earlier = (Window.partitionBy("session_id", "epoch").orderBy("seq")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    message = F.when(F.col("role").isin(*HISTORY_ROLES), F.struct("role", "content"))
-    with_history = epochs.withColumn("history", F.collect_list(message).over(earlier))
-    if max_turns is not None:
-        with_history = with_history.withColumn(
-            "history", F.when(F.size("history") > max_turns,
-                              F.slice("history", -max_turns, max_turns)).otherwise(F.col("history")))
-    return (with_history.filter(F.col("role").isin(*HISTORY_ROLES))
-            .select("session_id", "seq", "role", F.size("history").alias("n_history"),
-                    F.col("history").cast(MESSAGE_TYPE)))
+    spoken = with_epochs(turns).filter(F.col("role").isin(*HISTORY_ROLES))
+    first = Window.unboundedPreceding if max_turns is None else -max_turns
+    earlier = Window.partitionBy("session_id", "epoch").orderBy("seq").rowsBetween(first, -1)
+    with_history = spoken.withColumn("history", F.collect_list(F.struct("role", "content")).over(earlier))
+    return with_history.select("session_id", "seq", "role", F.size("history").alias("n_history"),
+                               F.col("history").cast(MESSAGE_TYPE))
 
 
 def late_turn_flags(turns: DataFrame) -> DataFrame:
