@@ -106,7 +106,7 @@ def cache_routes(requests: DataFrame, sources: DataFrame, cache: DataFrame, turn
     routed = reqs.join(flags, "request_id").join(usable, ["source_id", "question_key"], "left")
     bypass = (F.coalesce("use_cache", F.lit(True)) == F.lit(False)) | F.col("has_history")
     route = F.when(bypass, "bypass").when(F.col("latest_sql").isNotNull(), "hit").otherwise("miss")
-    return routed.select("request_id", "source_id", "session_id", "question", "received_at",
+    return routed.select("request_id", "source_id", _session().alias("session_id"), "question", "received_at",
                          F.coalesce("explain", F.lit(False)).alias("explain"),
                          "question_key", route.alias("route"),
                          F.when(route == "hit", F.col("latest_sql")).alias("cached_sql"))
