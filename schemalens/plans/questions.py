@@ -136,3 +136,8 @@ def execution_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 def statement_error_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Execution errors per source and error class, to find systematic mistakes of generated SQL."""
     return mon.statement_error_classes(_t(spark, base_dir, "execution_log"))
+
+
+def answer_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds from receipt to answer per route and day, to see the time a cache hit saves."""
+    return mon.answer_latency(routes(spark, base_dir), _t(spark, base_dir, "execution_log"))
