@@ -139,42 +139,97 @@ def _value_hash(c: Column, data_type: T.DataType) -> Column:
     return F.when(c.isNotNull(), F.xxhash64(c))
 
 
+def _ordinal(c: Column, data_type: T.DataType) -> Column | None:
+    """The column as a discrete ordinal (a long) for types whose values are
+    countable between two bounds (integers, booleans, dates, timestamps,
+    decimals of up to 18 digits), as itself for strings, ``None`` otherwise."""
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast("long")
+    if isinstance(data_type, T.BooleanType):
+        return c.cast("long")
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(c).cast("long")
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(data_type, T.DecimalType) and data_type.precision <= 18:
+        return (c * F.lit(10 ** data_type.scale)).cast("long")
+    if isinstance(data_type, T.StringType):
+        return c
+    return None
+
+
+def _must_repeat(n_present: int, low: str | None, high: str | None, data_type: T.DataType) -> bool:
+    """True when ``n_present`` values between ``low`` and ``high`` cannot all differ:
+    fewer distinct values fit in the range than there are values (pigeonhole)."""
+    if low is None or high is None or n_present < 2:
+        return False
+    if isinstance(data_type, T.StringType):
+        return low == high
+    return int(high) - int(low) + 1 < n_present
+
+
+def _bounds_stats(name: str, df: DataFrame, fields: list) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, f in enumerate(fields):
+        c = df[f"`{f.name}`"]
+        ordinal = _ordinal(c, f.dataType)
+        # bounds are taken on the ordinal and only then written as text, so that
+        # columns of every type share one schema
+        low = F.min(ordinal).cast("string") if ordinal is not None else F.lit(None).cast("string")
+        high = F.max(ordinal).cast("string") if ordinal is not None else F.lit(None).cast("string")
+        aggs += [F.count(c).alias(f"_p_{i}"), low.alias(f"_lo_{i}"), high.alias(f"_hi_{i}")]
+    per_column = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"_p_{i}").alias("n_present"),
+                 F.col(f"_lo_{i}").alias("low"), F.col(f"_hi_{i}").alias("high")) for i, f in enumerate(fields)])
+    return df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("_n").alias("n_rows"), F.inline(per_column))
+
+
 def column_uniqueness(spark: SparkSession, frames: dict[str, DataFrame],
                       columns: dict[str, list[str]] | None = None) -> DataFrame:
     """``(table_name, column_name, n_present, n_null, is_unique)`` per scalar column.
 
-    Distinct 64-bit hashes are counted first, which shuffles 8 bytes per value
-    instead of the value: as many distinct hashes as values proves the values
-    distinct. Only a column with a few repeated hashes, which may be hash
-    collisions, is counted exactly. A column with more repeats than
-    ``16 + 8 * n^2 / 2^64`` (eight times the expected collisions) is not
-    unique except with vanishing probability.
+    A first scan without a shuffle takes each column's count and bounds.
+    Columns with at most one value are settled there, and so is every
+    column that must repeat a value because fewer distinct values fit
+    between its bounds than it holds (an integer, date or timestamp column
+    with a narrow range, a text column with one value). Only the remaining
+    columns have their distinct 64-bit hashes counted, which shuffles 8
+    bytes per value instead of the value: as many distinct hashes as values
+    proves the values distinct. Only a column with a few repeated hashes,
+    which may be hash collisions, is counted exactly. A column with more
+    repeats than ``16 + 8 * n^2 / 2^64`` (eight times the expected
+    collisions) is not unique except with vanishing probability.
     """
-    parts = []
-    types = {}
+    schema = "table_name string, column_name string, n_present bigint, n_null bigint, is_unique boolean"
+    bounds, fields_of = [], {}
     for name, df in frames.items():
         if df is None:
             continue
         fields = [f for f in df.schema.fields if is_scalar(f.dataType)
                   and (columns is None or f.name in set(columns.get(name, [])))]
-        types.update({(name, f.name): f.dataType for f in fields})
         if fields:
-            parts.append(_hash_stats(name, df, fields))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, column_name string, n_present bigint, "
-                                         "n_null bigint, is_unique boolean")
-    stats = _union(parts).collect()
-    rows, recheck = [], {}
-    for r in stats:
-        deficit = r.n_present - r.n_hashes
-        slack = 16 + 8 * (r.n_present ** 2) / 2.0 ** 64
-        if deficit == 0 or deficit > slack:
-            rows.append((r.table_name, r.column_name, r.n_present, r.n_rows - r.n_present,
-                         r.n_present > 0 and deficit == 0))
+            fields_of[name] = {f.name: f for f in fields}
+            bounds.append(_bounds_stats(name, df, fields))
+    if not bounds:
+        return spark.createDataFrame([], schema)
+    rows, open_columns = [], {}
+    for r in _union(bounds).collect():
+        field = fields_of[r.table_name][r.column_name]
+        if r.n_present <= 1 or _must_repeat(r.n_present, r.low, r.high, field.dataType):
+            rows.append((r.table_name, r.column_name, r.n_present, r.n_rows - r.n_present, r.n_present == 1))
         else:
-            recheck.setdefault(r.table_name, []).append(r.column_name)
-    result = spark.createDataFrame(rows, "table_name string, column_name string, n_present bigint, "
-                                         "n_null bigint, is_unique boolean")
+            open_columns.setdefault(r.table_name, []).append(field)
+    recheck = {}
+    if open_columns:
+        for r in _union([_hash_stats(name, frames[name], fields)
+                         for name, fields in open_columns.items()]).collect():
+            deficit = r.n_present - r.n_hashes
+            slack = 16 + 8 * (r.n_present ** 2) / 2.0 ** 64
+            if deficit == 0 or deficit > slack:
+                rows.append((r.table_name, r.column_name, r.n_present, r.n_rows - r.n_present, deficit == 0))
+            else:
+                recheck.setdefault(r.table_name, []).append(r.column_name)
+    result = spark.createDataFrame(rows, schema)
     if recheck:
         exact = column_distinct_counts({t: frames[t] for t in recheck}, recheck).select(
             "table_name", "column_name", "n_present", "n_null",
