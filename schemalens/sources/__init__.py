@@ -1,4 +1,5 @@
-"""Readers for the shared warehouse tables and the service's own log tables."""
+"""Readers for the shared warehouse tables, the service's own log tables and
+live databases named by connection URL."""
 
 from schemalens.sources.tables import (
     SHARED_TABLES,
@@ -7,3 +8,4 @@ from schemalens.sources.tables import (
     read_shared,
     stream_table,
 )
+from schemalens.sources.databases import assemble_catalog, connection, read_db_catalog, read_db_table
