@@ -9,7 +9,8 @@ import duckdb
 import pytest
 from pyspark.ml import PipelineModel
 
-from schemalens.operators.analysis import CATEGORIES
+from schemalens.functions.json_reply import analysis_reply
+from schemalens.operators.analysis import CATEGORIES, COLORS
 from schemalens.plans import analysis, catalog, profiling
 from schemalens.session import run_folder
 
@@ -119,3 +120,36 @@ def test_learned_roles_label_every_table_and_meet_the_quality_bar(spark, sf001):
     scores = {r.label: (r.n_labels, r.agreement) for r in spark.read.parquet(f"{out}/agreement").collect()}
     assert scores["all"][1] >= 0.6
     assert all(share >= 0.4 for label, (n, share) in scores.items() if label != "all" and n >= 100)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_analysis_consistency_counts(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    latest = {}
+    for s, at, reply in con.execute(f"select source_id, requested_at, reply from '{base}/analysis_replies.parquet'"
+                                    ).fetchall():
+        # the latest request wins; among equal times the larger text, with no text lowest
+        key = (at, reply is not None, reply or "")
+        if s not in latest or key > latest[s][0]:
+            latest[s] = (key, reply)
+    tables = collections.defaultdict(set)
+    for s, t in con.execute(f"select distinct source_id, table_name from '{base}/raw_catalog_columns.parquet'"
+                            ).fetchall():
+        tables[s].add(t)
+    chosen = spark.createDataFrame([(s, r) for s, (_, r) in latest.items()], "source_id bigint, reply string")
+    parsed = {r.source_id: r.a for r in chosen.select("source_id", analysis_reply("reply").alias("a")).collect()}
+    got = {r.source_id: r for r in analysis.analysis_consistency(spark, base).collect()}
+    assert got.keys() == latest.keys()
+    for s, a in parsed.items():
+        known = tables[s]
+        classes, links = a.classifications or [], a.inferred or []
+        expected = (a.parse_error, len(classes),
+                    sum(c.table not in known for c in classes) + sum(l["from"] not in known or l.to not in known
+                                                                     for l in links),
+                    len(known - {c.table for c in classes}),
+                    sum(c.category not in CATEGORIES for c in classes), sum(c.color not in COLORS for c in classes),
+                    len(links))
+        r = got[s]
+        assert (r.parse_error, r.n_classified, r.n_unknown_tables, r.n_unclassified, r.n_bad_category,
+                r.n_bad_color, r.n_links) == expected, s
