@@ -11,8 +11,12 @@ from pyspark.ml import PipelineModel
 
 from schemalens.functions.json_reply import analysis_reply
 from schemalens.operators.analysis import CATEGORIES, COLORS
-from schemalens.plans import analysis, catalog, profiling
+from schemalens.functions.text import blocked_word
+from schemalens.plans import analysis, catalog, profiling, results
+from schemalens.plans import context as context_jobs
+from schemalens.plans.profiling import WAREHOUSE_SOURCE_ID
 from schemalens.session import run_folder
+from schemalens.sources.tables import SHARED_TABLES
 
 
 def _dialect(url):
@@ -153,3 +157,53 @@ def test_analysis_consistency_counts(spark, folder, request):
         r = got[s]
         assert (r.parse_error, r.n_classified, r.n_unknown_tables, r.n_unclassified, r.n_bad_category,
                 r.n_bad_color, r.n_links) == expected, s
+
+
+def test_run_query_outcomes_match_an_independent_rerun(spark, tiny):
+    rows = results.run_query(spark, tiny).collect()
+    assert len({r.statement for r in rows}) == len(rows) and rows
+    plain = spark.newSession()
+    for table in SHARED_TABLES:
+        path = os.path.join(tiny, f"{table}.parquet")
+        if os.path.exists(path):
+            plain.read.parquet(path).createOrReplaceTempView(table)
+    screened = {r.s: r.w for r in spark.createDataFrame([(r.statement,) for r in rows], "s string")
+                .select("s", blocked_word("s").alias("w")).collect()}
+    for r in rows:
+        assert r.status in ("ok", "refused", "failed")
+        assert (r.row_count is not None) == (r.status == "ok")
+        if screened[r.statement] is not None:
+            assert r.status == "refused"
+        if r.status == "refused":
+            continue
+        try:
+            count = plain.sql(r.statement.strip().rstrip(";")).count()
+        except Exception:
+            count = None
+        assert (r.status, r.row_count) == (("ok", count) if count is not None else ("failed", None)), r.statement
+
+
+def test_schema_context_lists_tables_columns_counts_and_links(spark, tiny):
+    con = duckdb.connect()
+    contexts = {r.source_id: r.context for r in context_jobs.schema_context(spark, tiny).collect()}
+    columns = collections.defaultdict(lambda: collections.defaultdict(set))
+    for s, t, c, d in con.execute(f"select distinct source_id, table_name, column_name, data_type "
+                                  f"from '{tiny}/raw_catalog_columns.parquet'").fetchall():
+        columns[s][t].add((c, d))
+    assert contexts.keys() == columns.keys()
+    for s, tables in columns.items():
+        text = contexts[s]
+        for t, cols in tables.items():
+            path = os.path.join(tiny, f"{t}.parquet")
+            readable = s == WAREHOUSE_SOURCE_ID and os.path.exists(path)
+            count = con.execute(f"select count(*) from '{path}'").fetchone()[0] if readable else "?"
+            assert f"Table: {t}  ({count} rows)\n" in text, (s, t)
+            for c, d in cols:
+                assert f"  - {c} ({d})" in text, (s, t, c)
+    for s, t, fc, tt, tc in con.execute(f"select source_id, table_name, from_columns, to_table, to_columns "
+                                        f"from '{tiny}/raw_catalog_constraints.parquet' "
+                                        f"where upper(trim(kind)) = 'FOREIGN KEY'").fetchall():
+        if s in contexts:
+            for i, c in enumerate(fc):
+                to = tc[i] if tc is not None and i < len(tc) and tc[i] is not None else "id"
+                assert f"  {t}.{c} → {tt}.{to}" in contexts[s], (s, t, c)
