@@ -207,3 +207,45 @@ def test_schema_context_lists_tables_columns_counts_and_links(spark, tiny):
             for i, c in enumerate(fc):
                 to = tc[i] if tc is not None and i < len(tc) and tc[i] is not None else "id"
                 assert f"  {t}.{c} → {tt}.{to}" in contexts[s], (s, t, c)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_annotated_documents_merge_the_latest_analysis(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    latest = {}
+    for s, at, reply in con.execute(f"select source_id, requested_at, reply from '{base}/analysis_replies.parquet'"
+                                    ).fetchall():
+        # the latest request wins; among equal times the longer text, then the larger
+        key = (at, reply is not None, len(reply or ""), reply or "")
+        if s not in latest or key > latest[s][0]:
+            latest[s] = (key, reply)
+    plain = _documents(base)
+    chosen = spark.createDataFrame([(s, latest[s][1] if s in latest else None) for s in plain],
+                                   "source_id bigint, reply string")
+    parsed = {r.source_id: r.a for r in chosen.select("source_id", analysis_reply("reply").alias("a")).collect()}
+    got = {r.source_id: r for r in analysis.schema_graph_annotated(spark, base).collect()}
+    assert got.keys() == plain.keys()
+    for s, doc in plain.items():
+        known = {t["name"] for t in doc["tables"]}
+        a = parsed[s]
+        inferred = [{"from": l["from"], "to": l.to, "type": l.type, "confidence": l.confidence, "reason": l.reason}
+                    for l in (a.inferred or []) if l["from"] in known and l.to in known]
+        classes = [{"table": c.table, "category": c.category, "color": c.color, "reason": c.reason}
+                   for c in (a.classifications or []) if c.table in known]
+        row, document = got[s], json.loads(got[s].document)
+        assert (row.n_tables, row.n_inferred, row.n_classified, row.parse_error) == (
+            len(doc["tables"]), len(inferred), len(classes), a.parse_error), s
+        assert document["inferred_relationships"] == inferred and document["table_classifications"] == classes, s
+        plain_part = {k: v for k, v in document.items() if k in ("dialect", "tables", "relationships")}
+        assert _canonical(plain_part) == _canonical(doc), s
+
+
+def test_context_refresh_writes_a_new_version(spark, tiny):
+    first_dir, second_dir = run_folder(spark, "ctx_test"), run_folder(spark, "ctx_test")
+    first = {r.source_id: r.context for r in context_jobs.schema_context_refresh(spark, tiny, out_dir=first_dir).collect()}
+    second = context_jobs.schema_context_refresh(spark, tiny, out_dir=second_dir)
+    assert {r.source_id: r.context for r in second.collect()} == first
+    assert {r.source_id: r.context for r in context_jobs.schema_context(spark, tiny).collect()} == first
+    assert "built_at" in second.columns
+    assert {r.source_id: r.context for r in spark.read.parquet(first_dir).collect()} == first
