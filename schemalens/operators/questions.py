@@ -118,7 +118,7 @@ def distinct_misses(routes: DataFrame) -> DataFrame:
     return misses.groupBy("source_id", "question_key").agg(
         F.min("request_id").alias("first_request_id"),
         F.min_by("question", "request_id").alias("question"),
-        F.count_distinct("request_id").alias("n_requests"))
+        F.count("*").alias("n_requests"))  # routes hold one row per request
 
 
 def cleaned_statements(replies: DataFrame) -> DataFrame:

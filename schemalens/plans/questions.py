@@ -80,7 +80,7 @@ def request_outcomes(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def repair_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
     return (outcomes(spark, base_dir).groupBy("route", "status", "attempts")
-            .agg(F.count_distinct("request_id").alias("n_requests")))
+            .agg(F.count("*").alias("n_requests")))  # outcomes hold one row per request
 
 
 def cache_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
