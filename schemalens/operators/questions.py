@@ -137,13 +137,16 @@ def screened(statements: DataFrame) -> DataFrame:
     return statements.withColumn("blocked_word", word).withColumn("is_safe", word.isNull())
 
 
-def _call_failures(replies: DataFrame) -> DataFrame:
-    """Per failed call with no reply at all: its latest error text."""
+def _call_results(replies: DataFrame) -> DataFrame:
+    """Per generation or repair call, in one pass over the replies: the cleaned
+    statement of its latest reply (as :func:`cleaned_statements`), and for a
+    call that got no reply at all its latest error text."""
     calls = replies.filter(F.col("purpose").isin("generate", "repair"))
-    return (calls.groupBy("request_id", "attempt")
-            .agg(F.count("reply").alias("_n_replies"),
-                 F.max_by("error", "replied_at").alias("model_error"))
-            .filter(F.col("_n_replies") == 0).drop("_n_replies"))
+    per_call = calls.groupBy("request_id", "attempt").agg(
+        F.max(F.when(F.col("reply").isNotNull(), F.struct("replied_at", "reply"))).alias("_r"),
+        F.max_by("error", "replied_at").alias("_e"))
+    return per_call.select("request_id", "attempt", clean_sql(F.col("_r.reply")).alias("sql"),
+                           F.when(F.col("_r").isNull(), F.col("_e")).alias("model_error"))
 
 
 def executions(execution_log: DataFrame) -> DataFrame:
@@ -163,9 +166,7 @@ def repair_trace(routes: DataFrame, replies: DataFrame, execution_log: DataFrame
     """
     uncached = routes.filter(F.col("route").isin("miss", "bypass")).select("request_id")
     attempts = uncached.select("request_id", F.explode(F.sequence(F.lit(1), F.lit(MAX_ATTEMPTS))).alias("attempt"))
-    statements = screened(cleaned_statements(replies))
-    joined = (attempts.join(statements, ["request_id", "attempt"], "left")
-              .join(_call_failures(replies), ["request_id", "attempt"], "left")
+    joined = (attempts.join(screened(_call_results(replies)), ["request_id", "attempt"], "left")
               .join(executions(execution_log), ["request_id", "attempt"], "left"))
     outcome = (F.when(F.col("sql").isNull(), "model_failed")
                .when(F.col("blocked_word").isNotNull(), "blocked")
