@@ -233,11 +233,14 @@ def cache_merge(cache: DataFrame, routes: DataFrame, outcomes: DataFrame, source
     candidates = (answered.groupBy("source_id", "question_key")
                   .agg(F.min_by("sql", "request_id").alias("sql"))
                   .join(current_hashes(sources), "source_id"))
-    present = existing.join(current_hashes(sources), "source_id").filter(
-        F.col("schema_hash") == F.col("current_hash")).select("source_id", "question_key").distinct()
-    versions = existing.groupBy("source_id", "question_key").agg(F.max("version").alias("_v"))
-    fresh = (candidates.join(present, ["source_id", "question_key"], "left_anti")
-             .join(versions, ["source_id", "question_key"], "left")
+    # per cached key, in one aggregation: its highest version and whether it is
+    # already cached under the source's current hash
+    cached = (cache.join(current_hashes(sources), "source_id", "left")
+              .groupBy("source_id", "question_key")
+              .agg(F.max("version").alias("_v"),
+                   F.max(F.coalesce(F.col("schema_hash") == F.col("current_hash"), F.lit(False))).alias("_current")))
+    fresh = (candidates.join(cached, ["source_id", "question_key"], "left")
+             .filter(~F.coalesce(F.col("_current"), F.lit(False)))
              .select("source_id", F.col("current_hash").alias("schema_hash"), "question_key", "sql",
                      (F.coalesce("_v", F.lit(0)) + 1).cast("long").alias("version"),
                      (stored_at if stored_at is not None else F.current_timestamp()).alias("stored_at")))

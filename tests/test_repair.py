@@ -1,7 +1,10 @@
 """The repair walk and final outcomes on hand-made logs covering every path."""
 
+import collections
 import datetime as dt
 
+import pytest
+
 from schemalens.operators import questions as q
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -63,3 +66,38 @@ def test_cache_merge_twice_equals_once(spark, sf001):
     twice = q.cache_merge(once, routes, outcomes, sources, stamp)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.count() > read_table(spark, sf001, "sql_cache_entries").count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cache_merge_adds_the_expected_entries(spark, folder, request):
+    import duckdb
+    from pyspark.sql import functions as F
+    from schemalens.plans import questions as jobs
+    from schemalens.sources.tables import read_table
+    base = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    cache = con.execute(f"select distinct source_id, schema_hash, question_key, version "
+                        f"from '{base}/sql_cache_entries.parquet'").fetchall()
+    current = {s: h for s, h in con.execute(f"select source_id, schema_hash from '{base}/catalog_sources.parquet'")
+               .fetchall() if h is not None}
+    routes = {r.request_id: r for r in jobs.routes(spark, base).collect()}
+    answered = {}
+    for o in jobs.outcomes(spark, base).collect():
+        r = routes[o.request_id]
+        if r.route == "miss" and o.status == "ok" and r.source_id in current:
+            key = (r.source_id, r.question_key)
+            if key not in answered or o.request_id < answered[key][0]:
+                answered[key] = (o.request_id, o.sql)
+    present = {(s, k) for s, h, k, _ in cache if current.get(s) == h}
+    top = collections.defaultdict(int)
+    for s, _, k, v in cache:
+        top[(s, k)] = max(top[(s, k)], v)
+    expected = {(s, current[s], k, sql, top[(s, k)] + 1) for (s, k), (_, sql) in answered.items()
+                if (s, k) not in present}
+    merged = q.cache_merge(read_table(spark, base, "sql_cache_entries"), jobs.routes(spark, base),
+                           jobs.outcomes(spark, base), read_table(spark, base, "catalog_sources"),
+                           F.lit(T0).cast("timestamp"))
+    fresh = {(r.source_id, r.schema_hash, r.question_key, r.sql, r.version)
+             for r in merged.filter(F.col("stored_at") == F.lit(T0).cast("timestamp")).collect()}
+    assert fresh == expected and expected
+    assert merged.count() == len(cache) + len(expected)
