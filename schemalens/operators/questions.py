@@ -207,12 +207,15 @@ def request_outcomes(routes: DataFrame, trace: DataFrame, execution_log: DataFra
 
 
 def cache_compact(cache: DataFrame, sources: DataFrame) -> DataFrame:
-    """One entry per (source_id, question_key): the latest version under the current hash."""
+    """One entry per (source_id, question_key): the latest version under the current hash.
+
+    Rows of one key and version are copies, so the row with the largest
+    version is taken by one aggregation per key.
+    """
     kept = cache.join(current_hashes(sources), "source_id").filter(F.col("schema_hash") == F.col("current_hash"))
-    latest = kept.groupBy("source_id", "question_key").agg(F.max("version").alias("version"))
-    return (kept.join(latest, ["source_id", "question_key", "version"], "left_semi")
-            .dropDuplicates(["source_id", "question_key", "version"])
-            .select("source_id", "schema_hash", "question_key", "sql", "version", "stored_at"))
+    latest = kept.groupBy("source_id", "question_key").agg(
+        F.max(F.struct("version", "schema_hash", "sql", "stored_at")).alias("_e"))
+    return latest.select("source_id", "_e.schema_hash", "question_key", "_e.sql", "_e.version", "_e.stored_at")
 
 
 def cache_merge(cache: DataFrame, routes: DataFrame, outcomes: DataFrame, sources: DataFrame,
