@@ -97,12 +97,12 @@ def cache_routes(requests: DataFrame, sources: DataFrame, cache: DataFrame, turn
     """
     reqs = answerable(requests).withColumn("question_key", question_key("question"))
     flags = history_flags(reqs, turns)
-    per_key = cache.groupBy("source_id", "question_key").agg(
-        F.max_by("sql", "version").alias("latest_sql"),
-        F.collect_set("schema_hash").alias("_hashes"))
-    usable = (per_key.join(current_hashes(sources), "source_id")
-              .filter(F.array_contains("_hashes", F.col("current_hash")))
-              .select("source_id", "question_key", "latest_sql"))
+    # a key is usable when any of its entries carries the source's current hash
+    usable = (cache.join(current_hashes(sources), "source_id")
+              .groupBy("source_id", "question_key")
+              .agg(F.max_by("sql", "version").alias("latest_sql"),
+                   F.max(F.col("schema_hash") == F.col("current_hash")).alias("_current"))
+              .filter("_current").select("source_id", "question_key", "latest_sql"))
     routed = reqs.join(flags, "request_id").join(usable, ["source_id", "question_key"], "left")
     bypass = (F.coalesce("use_cache", F.lit(True)) == F.lit(False)) | F.col("has_history")
     route = F.when(bypass, "bypass").when(F.col("latest_sql").isNotNull(), "hit").otherwise("miss")
