@@ -95,8 +95,8 @@ def test_schema_documents_match_raw_catalog(spark, folder, table, request):
 def test_scan_checks_catalog_against_file_schemas(spark, folder, request):
     base = request.getfixturevalue(folder)
     con = duckdb.connect()
-    listed = con.execute(f"select distinct table_name, column_name, data_type from '{base}/raw_catalog_columns.parquet' "
-                         f"where source_id = 1").fetchall()
+    listed = con.execute(f"select distinct table_name, column_name, data_type "
+                         f"from '{base}/raw_catalog_columns.parquet' where source_id = 1").fetchall()
     schemas = {}
     for table in {t for t, _, _ in listed}:
         path = os.path.join(base, f"{table}.parquet")
@@ -243,7 +243,8 @@ def test_annotated_documents_merge_the_latest_analysis(spark, folder, request):
 
 def test_context_refresh_writes_a_new_version(spark, tiny):
     first_dir, second_dir = run_folder(spark, "ctx_test"), run_folder(spark, "ctx_test")
-    first = {r.source_id: r.context for r in context_jobs.schema_context_refresh(spark, tiny, out_dir=first_dir).collect()}
+    first = {r.source_id: r.context
+             for r in context_jobs.schema_context_refresh(spark, tiny, out_dir=first_dir).collect()}
     second = context_jobs.schema_context_refresh(spark, tiny, out_dir=second_dir)
     assert {r.source_id: r.context for r in second.collect()} == first
     assert {r.source_id: r.context for r in context_jobs.schema_context(spark, tiny).collect()} == first

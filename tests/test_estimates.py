@@ -139,7 +139,8 @@ def test_fingerprints_equal_exactly_for_equal_catalogs(spark, folder, request):
         for b in expected:
             assert (got[a].fingerprint == got[b].fingerprint) == (expected[a] == expected[b])
     # repeated, reordered and repartitioned rows leave every fingerprint unchanged
-    columns, constraints = read_table(spark, base, "raw_catalog_columns"), read_table(spark, base, "raw_catalog_constraints")
+    columns = read_table(spark, base, "raw_catalog_columns")
+    constraints = read_table(spark, base, "raw_catalog_constraints")
     shuffled = cat.schema_fingerprint(columns.unionByName(columns).repartition(7, "column_name"),
                                       constraints.unionByName(constraints).repartition(5, "constraint_name"))
     assert {r.source_id: r.fingerprint for r in shuffled.collect()} == {s: r.fingerprint for s, r in got.items()}
