@@ -1,8 +1,8 @@
-"""schemalens: Spark jobs that catalog, profile and annotate relational sources
+"""tablecairn: Spark jobs that catalog, profile and annotate relational sources
 and answer tables of plain-language questions with generated Spark SQL.
 
 Every public operator takes DataFrames and returns a DataFrame; the job
-functions in :mod:`schemalens.plans` read Parquet tables from a folder and
+functions in :mod:`tablecairn.plans` read Parquet tables from a folder and
 wire the operators together.
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from schemalens.functions.json_reply import analysis_reply
+from tablecairn.functions.json_reply import analysis_reply
 
 CATEGORIES = ["master_data", "transaction", "lookup", "junction"]
 COLORS = ["blue", "green", "purple", "orange", "red", "gray"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from schemalens.functions.dialect import base_type, dialect_of
+from tablecairn.functions.dialect import base_type, dialect_of
 
 
 def _kind(c="kind"):

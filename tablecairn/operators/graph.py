@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from schemalens.session import checkpoint_root
+from tablecairn.session import checkpoint_root
 
 
 def table_graph(columns: DataFrame, constraints: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from schemalens.functions.text import blocked_word, clean_sql, is_blank, question_key
-from schemalens.operators.prefix import running
+from tablecairn.functions.text import blocked_word, clean_sql, is_blank, question_key
+from tablecairn.operators.prefix import running
 
 # Width of a session's time bucket when finding each request's latest earlier turn (one hour).
 _HOUR_MICROS = 3600 * 1_000_000

@@ -13,10 +13,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, functions as F
 
-from schemalens.functions.naming import column_stem, is_measure_type, is_time_type
-from schemalens.operators import catalog as cat
-from schemalens.operators.analysis import CATEGORIES, extract_analysis
-from schemalens.operators.relationships import name_link_candidates
+from tablecairn.functions.naming import column_stem, is_measure_type, is_time_type
+from tablecairn.operators import catalog as cat
+from tablecairn.operators.analysis import CATEGORIES, extract_analysis
+from tablecairn.operators.relationships import name_link_candidates
 
 FEATURES = ["n_columns", "n_key_named", "n_time", "n_measure", "n_text", "n_pk", "n_fk_parents", "n_fk_edges",
             "n_referencing", "n_name_parents", "n_name_children", "name_plural", "name_type_suffix",

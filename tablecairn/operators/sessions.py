@@ -2,7 +2,7 @@
 
 A session is ordered by ``seq``. Every running quantity (epoch, earlier
 turns, later arrivals) is a bucketed running aggregate from
-:mod:`schemalens.operators.prefix`, so a session with millions of turns is
+:mod:`tablecairn.operators.prefix`, so a session with millions of turns is
 spread over many tasks.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from schemalens.operators.prefix import running
-from schemalens.operators.questions import HISTORY_ROLES, distinct_turns
+from tablecairn.operators.prefix import running
+from tablecairn.operators.questions import HISTORY_ROLES, distinct_turns
 
 # Turns per bucket of one session's running aggregates.
 SEQ_BUCKET = 4096

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from schemalens.operators import analysis as an
-from schemalens.operators import catalog as cat
-from schemalens.operators import roles
-from schemalens.session import run_folder
-from schemalens.sources.tables import read_table
+from tablecairn.operators import analysis as an
+from tablecairn.operators import catalog as cat
+from tablecairn.operators import roles
+from tablecairn.session import run_folder
+from tablecairn.sources.tables import read_table
 
 
 def _t(spark, base_dir, name):

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schemalens.operators import graph
-from schemalens.sources.tables import read_table
+from tablecairn.operators import graph
+from tablecairn.sources.tables import read_table
 
 
 def _graph(spark, base_dir):

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from schemalens.operators import profile
-from schemalens.sources.tables import SHARED_TABLES, read_shared, read_table
+from tablecairn.operators import profile
+from tablecairn.sources.tables import SHARED_TABLES, read_shared, read_table
 
 # The registry id of the shared warehouse, whose catalog lists the shared tables.
 WAREHOUSE_SOURCE_ID = 1

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from schemalens.operators import monitoring as mon
-from schemalens.operators import questions as q
-from schemalens.operators.context import schema_contexts
-from schemalens.operators.prompts import generation_prompts as build_prompts
-from schemalens.session import run_folder
-from schemalens.sources.tables import read_table
+from tablecairn.operators import monitoring as mon
+from tablecairn.operators import questions as q
+from tablecairn.operators.context import schema_contexts
+from tablecairn.operators.prompts import generation_prompts as build_prompts
+from tablecairn.session import run_folder
+from tablecairn.sources.tables import read_table
 
 
 def _t(spark, base_dir, name):

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from schemalens.functions.text import blocked_word, clean_sql
-from schemalens.operators.query import QueryRunner, run_statements
-from schemalens.operators.sinks import json_rows
-from schemalens.plans.profiling import WAREHOUSE_SOURCE_ID
-from schemalens.session import run_folder
-from schemalens.sources.tables import SHARED_TABLES, read_shared, read_table
+from tablecairn.functions.text import blocked_word, clean_sql
+from tablecairn.operators.query import QueryRunner, run_statements
+from tablecairn.operators.sinks import json_rows
+from tablecairn.plans.profiling import WAREHOUSE_SOURCE_ID
+from tablecairn.session import run_folder
+from tablecairn.sources.tables import SHARED_TABLES, read_shared, read_table
 
 
 def proposed_statements(spark: SparkSession, base_dir: str, source_id: int = WAREHOUSE_SOURCE_ID) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schemalens.operators import sessions
-from schemalens.sources.tables import read_table
+from tablecairn.operators import sessions
+from tablecairn.sources.tables import read_table
 
 
 def _turns(spark, base_dir):

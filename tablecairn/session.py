@@ -17,7 +17,7 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "schemalens",
+def build_session(master: str | None = None, app_name: str = "tablecairn",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on (UTC, AQE)."""
     builder = SparkSession.builder.appName(app_name)
@@ -45,11 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="schemalens-")
+    folder = tempfile.mkdtemp(prefix="tablecairn-")
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/schemalens/{job}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/tablecairn/{job}/{uuid.uuid4().hex}"

@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from schemalens.operators.prefix import running
-from schemalens.streaming.runs import read_batches, run_available
+from tablecairn.operators.prefix import running
+from tablecairn.streaming.runs import read_batches, run_available
 
 LATENESS_MICROS = 24 * 3600 * 1_000_000
 ROW_BUCKET = 1 << 20

@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from schemalens.operators.sessions import late_turn_flags, session_clear
-from schemalens.streaming.runs import read_batches, run_available
+from tablecairn.operators.sessions import late_turn_flags, session_clear
+from tablecairn.streaming.runs import read_batches, run_available
 
 TURN_SCHEMA = ("session_id string, seq bigint, role string, content string, event_at timestamp, "
                "arrived_at timestamp, bucket int")

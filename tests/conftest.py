@@ -3,8 +3,8 @@ import os
 import duckdb
 import pytest
 
-from schemalens.session import build_session, checkpoint_root
-from schemalens.sources.tables import SERVICE_SCHEMAS, SHARED_TABLES
+from tablecairn.session import build_session, checkpoint_root
+from tablecairn.sources.tables import SERVICE_SCHEMAS, SHARED_TABLES
 
 ALL_TABLES = SHARED_TABLES + list(SERVICE_SCHEMAS)
 
@@ -15,7 +15,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="schemalens-tests", shuffle_partitions=4,
+    session = build_session(master="local[4]", app_name="tablecairn-tests", shuffle_partitions=4,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     checkpoint_root(session)

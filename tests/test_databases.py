@@ -3,8 +3,8 @@ information-schema rows (no database is contacted)."""
 
 import pytest
 
-from schemalens.operators.catalog import catalog_foreign_keys
-from schemalens.sources.databases import assemble_catalog, connection
+from tablecairn.operators.catalog import catalog_foreign_keys
+from tablecairn.sources.databases import assemble_catalog, connection
 
 URL_CASES = [
     ("postgresql+psycopg2://reader:s%40cret@db.example:6543/shop",

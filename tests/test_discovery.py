@@ -4,9 +4,9 @@ import collections
 
 import duckdb
 
-from schemalens.operators import roles
-from schemalens.plans import discovery, graphs
-from schemalens.sources.tables import read_table
+from tablecairn.operators import roles
+from tablecairn.plans import discovery, graphs
+from tablecairn.sources.tables import read_table
 
 EXPECTED_LINKS = {
     ("nation", "n_regionkey", "region", "r_regionkey", "one_to_many", "high"),

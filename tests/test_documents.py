@@ -9,14 +9,14 @@ import duckdb
 import pytest
 from pyspark.ml import PipelineModel
 
-from schemalens.functions.json_reply import analysis_reply
-from schemalens.operators.analysis import CATEGORIES, COLORS
-from schemalens.functions.text import blocked_word
-from schemalens.plans import analysis, catalog, profiling, results
-from schemalens.plans import context as context_jobs
-from schemalens.plans.profiling import WAREHOUSE_SOURCE_ID
-from schemalens.session import run_folder
-from schemalens.sources.tables import SHARED_TABLES
+from tablecairn.functions.json_reply import analysis_reply
+from tablecairn.operators.analysis import CATEGORIES, COLORS
+from tablecairn.functions.text import blocked_word
+from tablecairn.plans import analysis, catalog, profiling, results
+from tablecairn.plans import context as context_jobs
+from tablecairn.plans.profiling import WAREHOUSE_SOURCE_ID
+from tablecairn.session import run_folder
+from tablecairn.sources.tables import SHARED_TABLES
 
 
 def _dialect(url):

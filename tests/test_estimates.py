@@ -7,9 +7,9 @@ import os
 import duckdb
 import pytest
 
-from schemalens.operators import catalog as cat
-from schemalens.plans import catalog, profiling, questions
-from schemalens.sources.tables import SHARED_TABLES, read_table
+from tablecairn.operators import catalog as cat
+from tablecairn.plans import catalog, profiling, questions
+from tablecairn.sources.tables import SHARED_TABLES, read_table
 
 SCALAR = ("BIGINT", "INTEGER", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "BOOLEAN", "VARCHAR", "DATE", "TIMESTAMP",
           "TIMESTAMP WITH TIME ZONE", "DECIMAL", "BLOB")

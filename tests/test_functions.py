@@ -5,9 +5,9 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from schemalens.functions.dialect import dialect_of
-from schemalens.functions.json_reply import analysis_reply
-from schemalens.functions.text import blocked_word, clean_sql, error_class, question_key
+from tablecairn.functions.dialect import dialect_of
+from tablecairn.functions.json_reply import analysis_reply
+from tablecairn.functions.text import blocked_word, clean_sql, error_class, question_key
 
 SCREEN_CASES = [
     ("select 1;", None),

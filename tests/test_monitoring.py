@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from schemalens.plans import questions
+from tablecairn.plans import questions
 
 
 def _near_rank(values, p, got, tol=1e-6):

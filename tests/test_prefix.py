@@ -3,7 +3,7 @@
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import Window, functions as F
 
-from schemalens.operators.prefix import running
+from tablecairn.operators.prefix import running
 
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", None, "hot"]), st.one_of(st.none(), st.integers(0, 40)),
                           st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=60)

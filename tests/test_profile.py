@@ -3,7 +3,7 @@
 import datetime as dt
 import decimal
 
-from schemalens.operators.profile import column_uniqueness
+from tablecairn.operators.profile import column_uniqueness
 
 SCHEMA = ("i int, wide long, flag boolean, d date, ts timestamp, price decimal(10,2), "
           "big decimal(30,2), name string, same string, x double, lone int, empty int")

@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from schemalens.operators import questions as q
+from tablecairn.operators import questions as q
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -55,8 +55,8 @@ def test_walk_and_outcomes(spark):
 
 
 def test_cache_merge_twice_equals_once(spark, sf001):
-    from schemalens.plans import questions as jobs
-    from schemalens.sources.tables import read_table
+    from tablecairn.plans import questions as jobs
+    from tablecairn.sources.tables import read_table
     from pyspark.sql import functions as F
     routes = jobs.routes(spark, sf001)
     outcomes = jobs.outcomes(spark, sf001)
@@ -72,8 +72,8 @@ def test_cache_merge_twice_equals_once(spark, sf001):
 def test_cache_merge_adds_the_expected_entries(spark, folder, request):
     import duckdb
     from pyspark.sql import functions as F
-    from schemalens.plans import questions as jobs
-    from schemalens.sources.tables import read_table
+    from tablecairn.plans import questions as jobs
+    from tablecairn.sources.tables import read_table
     base = request.getfixturevalue(folder)
     con = duckdb.connect()
     cache = con.execute(f"select distinct source_id, schema_hash, question_key, version "

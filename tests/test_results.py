@@ -4,9 +4,9 @@ import datetime as dt
 import decimal
 import json
 
-from schemalens.operators.query import QueryRunner, lexical_refusal, run_statements
-from schemalens.operators.sinks import json_rows
-from schemalens.plans import results
+from tablecairn.operators.query import QueryRunner, lexical_refusal, run_statements
+from tablecairn.operators.sinks import json_rows
+from tablecairn.plans import results
 
 
 def test_json_values(spark):

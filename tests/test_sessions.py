@@ -2,7 +2,7 @@
 
 import pytest
 
-from schemalens.plans import sessions
+from tablecairn.plans import sessions
 
 
 @pytest.mark.parametrize("max_turns", [1, 2, 5])
