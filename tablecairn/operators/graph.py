@@ -36,23 +36,41 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label propagation: each table takes the smallest name among itself and its
-    neighbours until no label changes; the label is the component's smallest name."""
-    labels = _materialise(nodes.select("source_id", "table_name", F.col("table_name").alias("component")))
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.select("source_id", F.col("table_name").alias("b"), "component"),
-                              ["source_id", "b"])
-                   .groupBy("source_id", F.col("a").alias("table_name")).agg(F.min("component").alias("offer")))
-        updated = (labels.join(offered, ["source_id", "table_name"], "left")
-                   .select("source_id", "table_name",
-                           F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("_changed")))
-        updated = _materialise(updated)
-        changed = updated.filter("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``node, label``: the smallest node that each end of an edge ``(a, b)`` can reach.
+
+    Every round offers each node's label to its neighbours and to the nodes that
+    these are labelled with, then lets labels follow their own labels. Paths
+    shrink by halves, so a long chain takes few rounds. Nodes may be of any
+    type that Spark orders, and edges are read in both directions.
+    """
+    both = _materialise(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                        .filter("a <> b").distinct())
+    labels = _materialise(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("label")))
+    while True:
+        known = labels.withColumnRenamed("node", "a").withColumnRenamed("label", "of_a")
+        other = labels.withColumnRenamed("node", "b").withColumnRenamed("label", "of_b")
+        offers = (both.join(known, "a").join(other, "b").filter("of_b < of_a")
+                  .select(F.explode(F.array("a", "of_a")).alias("node"), F.col("of_b").alias("offer"))
+                  .groupBy("node").agg(F.min("offer").alias("offer")))
+        hooked = labels.join(offers, "node", "left").select(
+            "node", F.col("label").alias("before"), F.least("label", "offer").alias("label"))
+        onward = hooked.select(F.col("node").alias("label"), F.col("label").alias("onward"))
+        labels = _materialise(hooked.join(onward, "label", "left").select(
+            "node", "before", F.least("label", "onward").alias("label")))
+        settled = labels.filter("label <> before").isEmpty()
+        labels = labels.select("node", "label")
+        if settled:
+            return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The smallest table name of each table's component, and the component's size."""
+    linked = smallest_reachable(edges.select(F.struct("source_id", F.col("a").alias("name")).alias("a"),
+                                             F.struct("source_id", F.col("b").alias("name")).alias("b")))
+    linked = linked.select("node.source_id", F.col("node.name").alias("table_name"), F.col("label.name").alias("component"))
+    labels = nodes.join(linked, ["source_id", "table_name"], "left").withColumn(
+        "component", F.coalesce("component", "table_name"))
     sizes = labels.groupBy("source_id", "component").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, ["source_id", "component"]).select(
         "source_id", "table_name", "component", "component_size")
@@ -88,4 +106,4 @@ def shortest_paths(edges: DataFrame, max_hops: int = 10_000) -> DataFrame:
     reached = reduce(DataFrame.unionByName, rounds)
     pairs = reached.filter(F.col("src") < F.col("dst"))
     return pairs.select("source_id", F.col("src").alias("table_a"), F.col("dst").alias("table_b"),
-                        F.col("hops").cast("int"), "via")
+                        F.col("hops").cast("int"), F.col("via").alias("via_tables"))

@@ -77,7 +77,7 @@ def test_join_paths_match_breadth_first_search(spark, sf001):
             expected.update({(s, a, b): h for b, h in dist.items() if a < b})
     assert {(r.source_id, r.table_a, r.table_b): r.hops for r in rows} == expected
     for r in rows:
-        path = [r.table_a, *r.via, r.table_b]
+        path = [r.table_a, *r.via_tables, r.table_b]
         assert len(path) == r.hops + 1
         assert all(path[i + 1] in adj[r.source_id][path[i]] for i in range(r.hops))
 
