@@ -70,12 +70,18 @@ class MultiIndex:
         for byte in range(codes.shape[1]):
             self.near[byte] = np.packbits(reach[:, codes[:, byte]], axis=1)
 
-    def within(self, code: np.ndarray) -> np.ndarray:
-        """Rows whose codes differ from ``code`` in at most ``radius`` bits."""
+    def _bits(self, rows: np.ndarray | slice, code: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(self.codes[rows].view(np.uint64) ^ code.view(np.uint64)).sum(axis=1)
+
+    def within(self, code: np.ndarray, least: int) -> np.ndarray:
+        """Rows whose codes differ from ``code`` in at most ``radius`` bits, or the ``least`` closest if those are fewer."""
         probed = np.bitwise_or.reduce(self.near[np.arange(len(code)), code], axis=0)
         rows = np.flatnonzero(np.unpackbits(probed, count=len(self.codes)))
-        words = self.codes[rows].view(np.uint64) ^ code.view(np.uint64)
-        return rows[np.bitwise_count(words).sum(axis=1) <= self.radius]
+        rows = rows[self._bits(rows, code) <= self.radius]
+        if len(rows) >= min(least, len(self.codes)):
+            return rows
+        bits = self._bits(slice(None), code)
+        return np.flatnonzero(bits <= np.sort(bits)[min(least, len(bits)) - 1])
 
 
 def _best(products: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
@@ -127,7 +133,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 20
                               for table in (index, block))
             lookup = MultiIndex(codes.encode(stored), codes.radius)
             for query_id, query, code in zip(query_ids, wanted, codes.encode(wanted)):
-                near = lookup.within(code)
+                near = lookup.within(code, neighbours + 1)
                 near = near[ids[near] != query_id]
                 # Summed row by row, so that equal vectors have equal scores.
                 products = (stored[near] * query).sum(axis=1)
