@@ -115,12 +115,12 @@ class MergeReplay:
                 found[number] = self._alone(pieces[number])
         return found
 
-    def __call__(self, chunks: list[str]) -> list[list[int]]:
+    def __call__(self, chunks: list[str]) -> list[bytes]:
         matches = [self.pattern.findall(chunk) for chunk in chunks]
         distinct = list({match for part in matches for match in part})
-        ids = dict(zip(distinct, self.replay([match.encode() for match in distinct])))
-        return [ids[part[0]] if len(part) == 1 else [number for match in part for number in ids[match]]
-                for part in matches]
+        ids = {match: array("I", symbols).tobytes()
+               for match, symbols in zip(distinct, self.replay([match.encode() for match in distinct]))}
+        return [b"".join([ids[match] for match in part]) for part in matches]
 
 
 _replays: dict[tuple[str, str], tuple[MergeReplay, ChunkCache]] = {}

@@ -37,6 +37,7 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, zeros = [], []
+        ids = ids.astype(np.uint16) if ids.max(initial=0) < 1 << 16 else ids
         for digit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
             ones = (ids >> digit & 1).astype(bool)
             below = ids[~ones]
@@ -47,14 +48,15 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane upwards."""
-        found = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        found = np.zeros(self.length, kind)
         for place, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length).view(bool)
             above = np.empty_like(found)
             above[~ones] = found[:zeros]
-            above[ones] = found[zeros:] | np.uint32(1 << place)
+            above[ones] = found[zeros:] | kind(1 << place)
             found = above
-        return found
+        return found.astype(np.uint32)
 
     def _rank(self, level: int, place: int) -> int:
         """Ones before ``place``."""

@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +28,21 @@ SLICE_BYTES = 2_000_000
 _BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
+#: Marks that end a word. Encoders split them from a letter or digit before them.
+_TAIL = ".,;:!?"
+
+
 class ChunkCache(dict):
-    """Chunk of text to the bytes of its ids (little-endian, ``width`` bytes each).
+    """Chunk of text to the bytes of its ids (little-endian, unsigned 32-bit).
 
-    ``encode`` turns a list of distinct chunks into their id lists. With
+    ``encode`` turns a list of distinct chunks into such bytes. With
     ``keeps_blank`` a chunk starts with the blank before it, as byte-level
     encoders need; otherwise white space carries no token and is dropped.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], keeps_blank: bool, width: int = 4):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], keeps_blank: bool):
         super().__init__()
-        self.encode, self.keeps_blank, self.width = encode, keeps_blank, width
-        self.code = {2: "H", 4: "I"}[width]
-        self.unknown: list[str] = []
-
-    def __missing__(self, chunk: str) -> bytes:
-        self.unknown.append(chunk)
-        return b""
+        self.encode, self.keeps_blank = encode, keeps_blank
 
     def chunks(self, text: str) -> list[str]:
         if not self.keeps_blank:
@@ -51,38 +50,41 @@ class ChunkCache(dict):
         first, *rest = _BLANK_BEFORE_WORD.split(text)
         return [first, *[" " + chunk for chunk in rest]]
 
+    def _learn(self, unknown: list[str]) -> None:
+        """Encode chunks. A word before closing marks is encoded, and found again, without them."""
+        cut, whole = [], set()
+        for chunk in unknown:
+            word = chunk.rstrip(_TAIL)
+            if len(word) < len(chunk) and word[-1:].isalnum():
+                cut.append((chunk, word))
+                whole.update((word, chunk[len(word):]))
+            else:
+                whole.add(chunk)
+        fresh = [chunk for chunk in whole if chunk not in self]
+        self.update(zip(fresh, self.encode(fresh)))
+        for chunk, word in cut:
+            self[chunk] = self[word] + self[chunk[len(word):]]
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()
         parts = [self.chunks(text) for text in texts]
-        found, again = [], []
-        for number, part in enumerate(parts):
-            before = len(self.unknown)
-            found.append(b"".join(map(self.__getitem__, part)))
-            if len(self.unknown) > before:
-                again.append(number)
-        if again:
-            unknown = list(set(self.unknown))
-            self.unknown.clear()
-            for chunk, ids in zip(unknown, self.encode(unknown)):
-                self[chunk] = array(self.code, ids).tobytes()
-            for number in again:
-                found[number] = b"".join(map(self.__getitem__, parts[number]))
-        return found
+        distinct = set().union(*parts)
+        self._learn([chunk for chunk in distinct if chunk not in self])
+        # The few chunks of these texts lie closer together in memory than all that are remembered.
+        here = {chunk: self[chunk] for chunk in distinct}
+        return [b"".join(map(here.__getitem__, part)) for part in parts]
 
 
-#: Marks that end a word and always form tokens of their own.
-_TAIL = ".,;:!?"
 #: Words that the library encodes in one call; it spends much of its time on each call's text as such.
-_WORDS_A_TEXT = 64
+_WORDS_A_TEXT = 256
 
 
 class LibraryEncoder:
     """Encodes distinct chunks with the tokenizers library.
 
-    Chunks that are words of letters, with or without closing marks, are
-    encoded many to a text. The vocabulary tells where a word's ids begin or
+    Chunks that are words of letters are encoded many to a text. The vocabulary tells where a word's ids begin or
     end: byte-level ones write the blank before a word into its first token,
     others mark a word's last token. Should the words found not be as many as
     were sent, they are encoded one by one.
@@ -103,51 +105,46 @@ class LibraryEncoder:
             self.at_edge[number] = token.startswith("\u0120") if self.keeps_blank else (
                 bool(self.word_end) and token.endswith(self.word_end))
 
-    def _each(self, chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def _each(self, chunks: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    def _words(self, words: list[str]) -> list[list[int]]:
+    def _words(self, words: list[str]) -> list[bytes]:
         """Ids of words of letters; with ``keeps_blank`` each starts with its blank."""
-        found: list[list[int]] = []
+        found: list[bytes] = []
         groups = [words[n:n + _WORDS_A_TEXT] for n in range(0, len(words), _WORDS_A_TEXT)]
         texts = ["".join(group) if self.keeps_blank else " ".join(group) for group in groups]
         for group, ids in zip(groups, self._each(texts)):
-            edges = np.flatnonzero(self.at_edge[ids]).tolist()
-            starts = edges if self.keeps_blank else [0, *[edge + 1 for edge in edges[:-1]]]
+            edges = np.flatnonzero(self.at_edge[np.frombuffer(ids, np.uint32)])
             if len(edges) == len(group):
-                found += [ids[start:stop] for start, stop in zip(starts, [*starts[1:], len(ids)])]
+                bounds = [*(4 * edges).tolist(), len(ids)] if self.keeps_blank else [0, *(4 * edges + 4).tolist()]
+                found += [ids[start:stop] for start, stop in zip(bounds, bounds[1:])]
             else:
                 found += self._each(group)
         return found
 
-    def __call__(self, chunks: list[str]) -> list[list[int]]:
-        bare = [chunk.rstrip(_TAIL) for chunk in chunks]
+    def __call__(self, chunks: list[str]) -> Iterator[bytes]:
         if self.keeps_blank:
-            plain = [word[:1] == " " and word[1:].isalpha() for word in bare]
+            plain = [chunk[:1] == " " and chunk[1:].isalpha() for chunk in chunks]
         else:
-            plain = [word.isalpha() for word in bare]
-        words = list({word for word, is_word in zip(bare, plain) if is_word})
-        known = dict(zip(words, self._words(words)))
-        tails = {chunk[len(word):] for chunk, word, is_word in zip(chunks, bare, plain) if is_word}
-        tail_ids = dict(zip(tails, self._each(list(tails))))
+            plain = [chunk.isalpha() for chunk in chunks]
+        words = iter(self._words(list(compress(chunks, plain))))
         rest = iter(self._each([chunk for chunk, is_word in zip(chunks, plain) if not is_word]))
-        return [known[word] + tail_ids[chunk[len(word):]] if is_word else next(rest)
-                for chunk, word, is_word in zip(chunks, bare, plain)]
+        return (next(words if is_word else rest) for is_word in plain)
 
 
-_caches: dict[tuple, ChunkCache] = {}
+_caches: dict[str, ChunkCache] = {}
 
 
-def library_cache(path: str, width: int = 4) -> ChunkCache:
+def library_cache(path: str) -> ChunkCache:
     """This worker's cache for a ``.json`` tokenizer file.
 
     No begin, end or padding ids are added. Special tokens written out in a
     text are treated as the library does by default.
     """
-    if (path, width) not in _caches:
+    if path not in _caches:
         encoder = LibraryEncoder(path)
-        _caches[path, width] = ChunkCache(encoder, encoder.keeps_blank, width)
-    return _caches[path, width]
+        _caches[path] = ChunkCache(encoder, encoder.keeps_blank)
+    return _caches[path]
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
