@@ -28,7 +28,6 @@ VOCABULARY = 1 << 20
 #: Pairs of this many of the most common words are counted without a shuffle.
 COMMON = 1024
 BACKOFF = 0.4
-_STATS = "doc_id bigint, n_words bigint, log_score double"
 
 
 class Vocabulary:
@@ -123,12 +122,19 @@ def _values(planes: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
+def _sums(*parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add up word counts and scores by document."""
+    ids, n_words, scores = (np.concatenate(column) for column in zip(*parts))
+    ids, place = np.unique(ids, return_inverse=True)
+    return ids, np.bincount(place, n_words, len(ids)).astype(np.int64), np.bincount(place, scores, len(ids))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, log_score`` for every row, where ``log_score`` is the mean natural logarithm per word.
 
     The model is counted on ``docs`` itself; a document's own pairs do not count
     for it. Texts without words have a null score. Rows that repeat a ``doc_id``
-    are scored as one text each and then averaged together. Columns other than
+    are scored as one text each and then averaged together; null ids are reported as -1. Columns other than
     ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -165,12 +171,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the pairs of this partition's buckets and add up what they give each document."""
-        blocks = []
+        blocks, scored = [], []
         for batch in batches:
             is_text = batch.column("pairs").is_null()
-            yield batch.filter(is_text).select(["doc_id", "n_words", "log_score"])
-            for row in batch.filter(pc.invert(is_text)).select(
-                    ["pairs", "docs", "times"]).to_pylist():
+            texts = batch.filter(is_text)
+            scored.append([texts.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "n_words", "log_score")])
+            for row in batch.filter(pc.invert(is_text)).select(["pairs", "docs", "times"]).to_pylist():
                 blocks.append((_values(row["pairs"], np.int64), _values(row["docs"], np.int64),
                                _values(row["times"], np.uint32)))
         if blocks:
@@ -180,13 +186,29 @@ def score_documents(docs: DataFrame) -> DataFrame:
             elsewhere = np.bincount(place, times)[place] - times
             seen = elsewhere > 0
             gains = times[seen] * _gains(keys[seen], elsewhere[seen], vocabulary)
-            found, place = np.unique(owners[seen], return_inverse=True)
+            scored.append([owners[seen], np.zeros(len(gains)), gains])
+        if scored:
+            ids, n_words, scores = _sums(*scored)
+            bucket = ids % buckets
+            order = np.argsort(bucket, kind="stable")
+            chosen = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([bucket[rows[0]] for rows in chosen], pa.int64()),
+                 *[pa.array([_planes(values[rows]) for rows in chosen], pa.binary()) for values in (ids, n_words, scores)]],
+                ["bucket", "docs", "n_words", "log_scores"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each document of this partition."""
+        parts = [[_values(row["docs"], np.int64), _values(row["n_words"], np.int64), _values(row["log_scores"], np.float64)]
+                 for batch in batches for row in batch.to_pylist()]
+        if parts:
+            ids, n_words, scores = _sums(*parts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array(np.zeros(len(found), np.int64)), pa.array(np.bincount(place, gains, len(found)))],
+                [pa.array(ids), pa.array(n_words), pa.array(scores / np.maximum(n_words, 1), mask=n_words == 0)],
                 ["doc_id", "n_words", "log_score"])
 
     exploded = docs.mapInArrow(explode, "bucket bigint, doc_id bigint, n_words bigint, log_score double, "
                                         "pairs binary, docs binary, times binary")
-    parts = exploded.repartition("bucket").mapInArrow(join, _STATS)
-    return parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("total")).select(
-        "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("log_score"))
+    parts = exploded.repartition("bucket").mapInArrow(
+        join, "bucket bigint, docs binary, n_words binary, log_scores binary")
+    return parts.repartition("bucket").mapInArrow(total, "doc_id bigint, n_words bigint, log_score double")

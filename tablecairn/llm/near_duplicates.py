@@ -16,6 +16,7 @@ rule. Groups come out exactly as if all pairs had been compared.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,9 +137,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Equal sets are one from here on, however many copies there are.
     classes = some.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     prefixes = (some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                .select("doc_id", F.explode("prefix").alias("shingle")))
-    hubs = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last")
-    pairs = stored(prefixes.join(hubs, "shingle").filter("hub < doc_id")
+                .select("doc_id", "n_shingles", F.explode("prefix").alias("shingle")))
+    shared = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    # Sets that link differ in size by less than one step, so they meet in the step of one of them or the next.
+    step = F.floor(F.log("n_shingles") / (math.log(100 / min(percent, 99)) * 1.000001))
+    sized = (prefixes.join(shared.select("shingle"), "shingle")
+             .select("shingle", "doc_id", F.explode(F.array(step, step + 1)).alias("size")))
+    hubs = sized.groupBy("shingle", "size").agg(F.min("doc_id").alias("hub"))
+    pairs = stored(sized.join(hubs, ["shingle", "size"]).filter("hub < doc_id")
                    .select("hub", F.col("doc_id").alias("doc")).distinct(), "pairs")
 
     involved = pairs.select(F.explode(F.array("hub", "doc")).alias("doc_id")).distinct()

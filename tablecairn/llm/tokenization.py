@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import pyarrow as pa
 from tablecairn.llm.word_hashes import column_slices
 
 #: Chunks that one Python worker remembers; beyond that it starts afresh.
-REMEMBERED_CHUNKS = 900_000
+REMEMBERED_CHUNKS = 1_300_000
 #: Text held as Python strings at a time, in bytes.
 SLICE_BYTES = 2_000_000
 
@@ -70,10 +70,12 @@ class ChunkCache(dict):
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()
         parts = [self.chunks(text) for text in texts]
-        distinct = set().union(*parts)
-        self._learn([chunk for chunk in distinct if chunk not in self])
         # The few chunks of these texts lie closer together in memory than all that are remembered.
-        here = {chunk: self[chunk] for chunk in distinct}
+        here = dict.fromkeys(chain.from_iterable(parts))
+        here.update(zip(here, map(self.get, list(here))))
+        unknown = [chunk for chunk, known in here.items() if known is None]
+        self._learn(unknown)
+        here.update(zip(unknown, map(self.__getitem__, unknown)))
         return [b"".join(map(here.__getitem__, part)) for part in parts]
 
 
