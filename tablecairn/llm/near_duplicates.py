@@ -64,6 +64,14 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return table.ravel()
 
 
+def _least_shared(size):
+    """How many prefix shingles two sets that link share at least, by the size of the smaller one.
+
+    Every prefix is longer by as many. A document that merely quotes others shares far fewer.
+    """
+    return size // 20 + 1
+
+
 def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, content`` (a digest of the set) and ``prefix`` (its rarest shingles) of every row."""
     frequencies = shingle_frequencies(docs, words)
@@ -75,7 +83,7 @@ def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
             sets = shingle_sets(texts, words)
             prefixes = []
             for found in sets:
-                size = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
+                size = len(found) - -(-percent * len(found) // 100) + _least_shared(len(found))
                 order = np.argsort(ranks[_cells(found)], kind="stable")[:size]
                 prefixes.append(found[order].view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -138,10 +146,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     classes = some.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     prefixes = (some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                 .select("doc_id", "n_shingles", F.explode("prefix").alias("shingle")))
-    shared = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    repeated = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    shared = stored(prefixes.join(repeated.select("shingle"), "shingle"), "shared")
+    smaller = F.ceil(F.col("n_shingles") * percent / 100)
+    likely = shared.groupBy("doc_id", "n_shingles").count().filter(F.col("count") >= F.floor(smaller / 20) + 1)
     # Sets that link differ in size by less than one step, so they meet in the step of one of them or the next.
     step = F.floor(F.log("n_shingles") / (math.log(100 / min(percent, 99)) * 1.000001))
-    sized = (prefixes.join(shared.select("shingle"), "shingle")
+    sized = (shared.join(likely.select("doc_id"), "doc_id", "left_semi")
              .select("shingle", "doc_id", F.explode(F.array(step, step + 1)).alias("size")))
     hubs = sized.groupBy("shingle", "size").agg(F.min("doc_id").alias("hub"))
     pairs = stored(sized.join(hubs, ["shingle", "size"]).filter("hub < doc_id")
