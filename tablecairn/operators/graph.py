@@ -76,7 +76,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "source_id", "table_name", "component", "component_size")
 
 
-def shortest_paths(edges: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """Fewest hops between every connected pair of tables, with one shortest path.
 
     Breadth-first from all tables at once: round ``h`` extends the paths first
@@ -89,7 +89,7 @@ def shortest_paths(edges: DataFrame, max_hops: int = 10_000) -> DataFrame:
         F.array().cast("array<string>").alias("via")))
     rounds = [frontier]
     hops = 1
-    while hops < max_hops:
+    while True:
         step = (frontier.join(edges.withColumnRenamed("a", "dst"), ["source_id", "dst"])
                 .filter(F.col("b") != F.col("src"))
                 .select("source_id", "src", F.col("b").alias("dst"), F.lit(hops + 1).alias("hops"),

@@ -77,8 +77,10 @@ HLL_LG_K = 16
 
 def sketchable(c: Column, data_type: T.DataType) -> Column:
     """The column in a type HLL sketches accept (integers, strings, binary)."""
-    if isinstance(data_type, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(data_type, (T.IntegerType, T.LongType)):
         return c
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return F.when(c.isNotNull(), F.xxhash64(c))  # sketches would ignore empty values
     if isinstance(data_type, (T.ByteType, T.ShortType, T.BooleanType)):
         return c.cast("int")
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
@@ -238,7 +240,10 @@ def _table_samples(name: str, df: DataFrame, k: int, leave_out: set) -> list[tup
         for i, f in enumerate(active):
             col = df[f"`{f.name}`"]
             if f.name in previous:
-                col = F.when(col > F.lit(previous[f.name]).cast(f.dataType), col)
+                bound = previous[f.name]
+                if isinstance(f.dataType, T.TimestampNTZType):
+                    bound = bound.isoformat(sep=" ")  # a datetime literal would pass through the process's time zone
+                col = F.when(col > F.lit(bound).cast(f.dataType), col)
             aggs.append(F.min(col).alias(f"_{i}"))
         found = df.agg(*aggs).first()
         still = []

@@ -17,32 +17,31 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LITERALS_AND_COMMENTS = re.compile(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`[^`]*`|--[^\n]*|/\*.*?\*/", re.S)
+# Raw literals, literals in which a backslash escapes the next character, quoted names, and comments.
+_LITERALS_AND_COMMENTS = re.compile(
+    r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`(?:[^`]|``)*`|--[^\n]*|/\*.*?\*/""", re.S)
 _UNSAFE_CALL = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\s*\(", re.I)
 _INTO = re.compile(r"\binto\b", re.I)
 _TRANSFORM = re.compile(r"\btransform\s*\(.*\busing\b", re.I | re.S)
 
-REFUSED, OK, FAILED = "refused", "ok", "failed"
+REFUSED, INVALID, OK, FAILED = "refused", "invalid", "ok", "failed"
 
 
-def _strip_trailing_semicolon(sql: str) -> str:
-    text = sql.strip()
+def statement_key(sql: str) -> str:
+    """The statement that a text stands for: without comments and one closing
+    semicolon, and with white space collapsed outside literals and quoted names."""
+    parts, start = [], 0
+    for match in _LITERALS_AND_COMMENTS.finditer(sql):
+        parts += [re.sub(r"\s+", " ", sql[start:match.start()]),
+                  " " if match[0].startswith(("--", "/*")) else match[0]]
+        start = match.end()
+    text = "".join([*parts, re.sub(r"\s+", " ", sql[start:])]).strip()
     return text[:-1].rstrip() if text.endswith(";") else text
 
 
-def without_comments(sql: str) -> str:
-    """The statement with comments removed, white space collapsed and one
-    trailing semicolon dropped; string literals and quoted names are kept."""
-    def keep_literals(match: re.Match) -> str:
-        text = match.group(0)
-        return " " if text.startswith(("--", "/*")) else text
-    code = _LITERALS_AND_COMMENTS.sub(keep_literals, sql)
-    return _strip_trailing_semicolon(" ".join(code.split()))
-
-
 def lexical_refusal(sql: str) -> str | None:
     """Why the statement text alone is refused, or None."""
-    code = _LITERALS_AND_COMMENTS.sub(" ", _strip_trailing_semicolon(sql))
+    code = _LITERALS_AND_COMMENTS.sub(" ", statement_key(sql))
     if ";" in code:
         return "several statements"
     if _INTO.search(code):
@@ -74,36 +73,37 @@ class QueryRunner:
         except Exception:
             self._parser = None
 
-    def plan_key(self, sql: str) -> tuple[str, str]:
-        """``(status, key)``: ``refused`` with a reason, or ``ok`` with the parsed
-        plan's text, which is equal for statements that differ only in comments
-        or spacing.
-
-        Text that Spark's query grammar does not accept as one query, whether
-        a command or not SQL at all, is refused without running.
-        """
+    def check(self, statement: str) -> tuple[str, str | None]:
+        """``ok``, or why a statement is not run: ``refused`` if it is more than
+        one read-only query, ``invalid`` if it is not SQL that Spark can parse."""
         if self._parser is None:
             return REFUSED, "no parser available to check statements"
-        reason = lexical_refusal(sql)
+        reason = lexical_refusal(statement)
         if reason:
             return REFUSED, reason
         try:
-            return OK, self._parser.parseQuery(_strip_trailing_semicolon(sql)).toString()
+            self._parser.parseQuery(statement)
+            return OK, None
         except Exception as error:
-            return REFUSED, "not one read-only query: " + str(error).splitlines()[0][:300]
+            reason = str(error).strip()
+        try:
+            self._parser.parsePlan(statement)
+            return REFUSED, "a command, not a query"
+        except Exception:
+            return INVALID, reason
 
     def run(self, sql: str) -> tuple[str, int | None, str | None]:
         """``(status, row_count, error)`` of one statement already checked."""
         try:
-            return OK, self.session.sql(_strip_trailing_semicolon(sql)).count(), None
+            return OK, self.session.sql(sql).count(), None
         except Exception as error:
-            return FAILED, None, str(error).splitlines()[0][:500]
+            return FAILED, None, str(error)
 
 
 def run_statements(runner: QueryRunner, statements: list[tuple[str, bool]], parallelism: int = 8) -> list[tuple]:
     """``(statement, status, row_count, error)`` for ``(statement, screened_safe)`` pairs.
 
-    Statements with equal parsed plans run once and share the result.
+    Texts that stand for one statement share its run.
     """
     results: dict[str, tuple] = {}
     by_text: dict[str, list[str]] = {}
@@ -111,18 +111,15 @@ def run_statements(runner: QueryRunner, statements: list[tuple[str, bool]], para
         if not safe:
             results[sql] = (REFUSED, None, "forbidden word")
         else:
-            by_text.setdefault(without_comments(sql), []).append(sql)
-    by_plan: dict[str, list[str]] = {}
-    for texts in by_text.values():
-        status, key = runner.plan_key(texts[0])
+            by_text.setdefault(statement_key(sql), []).append(sql)
+    accepted = {}
+    for key, texts in by_text.items():
+        status, reason = runner.check(key)
         if status == OK:
-            by_plan.setdefault(key, []).extend(texts)
+            accepted[key] = texts
         else:
-            results.update({sql: (status, None, key) for sql in texts})
-    groups = list(by_plan.values())
+            results.update({sql: (REFUSED, None, reason) for sql in texts})
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        outcomes = list(pool.map(lambda group: runner.run(group[0]), groups))
-    for group, outcome in zip(groups, outcomes):
-        for sql in group:
-            results[sql] = outcome
+        for texts, outcome in zip(accepted.values(), pool.map(runner.run, accepted)):
+            results.update({sql: outcome for sql in texts})
     return [(sql, *results[sql]) for sql, _ in statements]

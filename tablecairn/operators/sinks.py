@@ -38,6 +38,7 @@ def json_rows(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     for i, f in enumerate(df.schema.fields):
         seen[f.name] = seen.get(f.name, 0) + 1
         name = f.name if seen[f.name] == 1 else f"{f.name}_{seen[f.name]}"
-        fields.append(_portable(F.col(f"`{f.name}`"), f.dataType).alias(name))
+        fields.append(_portable(F.col(f"_{i}"), f.dataType).alias(name))
     row = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return df.select(*(keep or []), row.alias("row_json"))
+    kept = [F.col(f"_{df.columns.index(name)}").alias(name) for name in keep or []]
+    return df.toDF(*[f"_{i}" for i in range(len(df.columns))]).select(*kept, row.alias("row_json"))

@@ -7,6 +7,7 @@ file written with a drifting schema fails loudly instead of changing types.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The fourteen tables of the shared warehouse, in catalog order.
@@ -41,6 +42,10 @@ SERVICE_SCHEMAS = {
 }
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -61,12 +66,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str, with_file_order: b
 
 
 def read_shared(spark: SparkSession, base_dir: str, names=None) -> dict[str, DataFrame]:
-    """Open each shared table by name; a table that cannot be opened maps to None."""
+    """Open each shared table by name; one that does not exist maps to None."""
     frames: dict[str, DataFrame | None] = {}
     for name in names or SHARED_TABLES:
         try:
             frames[name] = spark.read.parquet(table_path(base_dir, name))
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             frames[name] = None
     return frames
 

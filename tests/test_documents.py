@@ -196,17 +196,17 @@ def test_schema_context_lists_tables_columns_counts_and_links(spark, tiny):
         for t, cols in tables.items():
             path = os.path.join(tiny, f"{t}.parquet")
             readable = s == WAREHOUSE_SOURCE_ID and os.path.exists(path)
-            count = con.execute(f"select count(*) from '{path}'").fetchone()[0] if readable else "?"
-            assert f"Table: {t}  ({count} rows)\n" in text, (s, t)
+            count = con.execute(f"select count(*) from '{path}'").fetchone()[0] if readable else None
+            assert f"relation {t}{'' if count is None else f' of size {count}'}\n" in text, (s, t)
             for c, d in cols:
-                assert f"  - {c} ({d})" in text, (s, t, c)
+                assert f"\t{c}: {d}" in text, (s, t, c)
     for s, t, fc, tt, tc in con.execute(f"select source_id, table_name, from_columns, to_table, to_columns "
                                         f"from '{tiny}/raw_catalog_constraints.parquet' "
                                         f"where upper(trim(kind)) = 'FOREIGN KEY'").fetchall():
         if s in contexts:
             for i, c in enumerate(fc):
                 to = tc[i] if tc is not None and i < len(tc) and tc[i] is not None else "id"
-                assert f"  {t}.{c} → {tt}.{to}" in contexts[s], (s, t, c)
+                assert f"match {t}.{c} = {tt}.{to}" in contexts[s], (s, t, c)
 
 
 @pytest.mark.parametrize("folder", ["tiny", "odd"])

@@ -63,3 +63,26 @@ def test_runner_refuses_commands_and_runs_queries(spark, tiny):
     # refused statements never ran: the session's settings and cache are untouched
     assert runner.session.conf.get("spark.sql.ansi.enabled") == spark.conf.get("spark.sql.ansi.enabled")
     assert not runner.session.catalog.isCached("orders")
+
+
+def test_statement_keys_keep_literals_apart():
+    from tablecairn.operators.query import lexical_refusal, statement_key
+
+    assert statement_key("select  1; -- n") == statement_key("select 1") == "select 1"
+    assert statement_key("select 'a b'") != statement_key("select 'a  b'")
+    assert lexical_refusal(r"select '\'', reflect('java.lang.Math', 'abs', 1)") == "reflective call"
+    assert lexical_refusal("select 'x; y into z'") is None
+
+
+def test_repeated_column_names_keep_both_values(spark):
+    from tablecairn.operators.sinks import json_rows
+
+    rows = json_rows(spark.sql("select 1 as a, 2 as a")).collect()
+    assert rows[0].row_json == '{"a":1,"a_2":2}'
+
+
+def test_empty_strings_count_as_a_value(spark):
+    from tablecairn.operators.profile import hll_estimate
+
+    df = spark.createDataFrame([("",), (None,)], "s string")
+    assert df.agg(hll_estimate(df.s, df.schema["s"].dataType)).first()[0] == 1
