@@ -189,7 +189,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             scored.append([owners[seen], np.zeros(len(gains)), gains])
         if scored:
             ids, n_words, scores = _sums(*scored)
-            bucket = ids % buckets
+            bucket = ids % (buckets // 16)  # as many as there are partitions
             order = np.argsort(bucket, kind="stable")
             chosen = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
             yield pa.RecordBatch.from_arrays(
