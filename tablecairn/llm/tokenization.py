@@ -9,10 +9,12 @@ that the Python worker keeps between tasks.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain, compress
 
 import numpy as np
@@ -32,6 +34,18 @@ _BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
 _TAIL = ".,;:!?"
 
 
+@contextmanager
+def _no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles, which would walk through millions of strings and find none."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class ChunkCache(dict):
     """Chunk of text to the bytes of its ids (little-endian, unsigned 32-bit).
 
@@ -65,6 +79,7 @@ class ChunkCache(dict):
         for chunk, word in cut:
             self[chunk] = self[word] + self[chunk[len(word):]]
 
+    @_no_cycle_search()
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self) > REMEMBERED_CHUNKS:
@@ -80,7 +95,7 @@ class ChunkCache(dict):
 
 
 #: Words that the library encodes in one call; it spends much of its time on each call's text as such.
-_WORDS_A_TEXT = 256
+_WORDS_A_TEXT = 64
 
 
 class LibraryEncoder:
