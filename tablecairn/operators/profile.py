@@ -15,6 +15,7 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -114,86 +115,68 @@ def approx_column_distinct(frames: dict[str, DataFrame], lg_k: int = HLL_LG_K) -
     return _union(parts).select("table_name", "column_name", F.col("estimate").cast("double"), "n_rows")
 
 
-def column_distinct_counts(frames: dict[str, DataFrame], columns: dict[str, list[str]] | None = None) -> DataFrame:
-    """Exact distinct non-null values, present values and nulls per scalar column.
+#: Rows in which repeated values are looked for before the whole table is searched.
+PROBED_ROWS = 10_000
 
-    ``columns`` optionally limits the columns per table.
-    """
-    parts = []
-    for name, df in frames.items():
-        if df is None:
-            continue
-        cols = [f.name for f in df.schema.fields if is_scalar(f.dataType)]
-        if columns is not None:
-            cols = [c for c in cols if c in set(columns.get(name, []))]
-        if cols:
-            parts.append(_stats(name, df, cols, {"n_distinct": F.count_distinct, "n_present": F.count}))
-    out = _union(parts)
-    return out.select("table_name", "column_name", F.col("n_distinct").cast("long"),
-                      F.col("n_present").cast("long"),
-                      (F.col("n_rows") - F.col("n_present")).cast("long").alias("n_null"))
 
+def _with_repeats(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """The column sets in which two rows without nulls agree, from one aggregation."""
+    def value(name: str) -> Column:
+        c = df[f"`{name}`"]
+        return F.sha2(c, 256) if isinstance(df.schema[name].dataType, (T.StringType, T.BinaryType)) else c
 
-def _value_hash(c: Column, data_type: T.DataType) -> Column:
-    """A 64-bit hash that is equal for equal values (-0.0 and 0.0 hash alike)."""
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        c = F.when(c == 0, F.lit(0.0).cast(data_type)).otherwise(c)
-    return F.when(c.isNotNull(), F.xxhash64(c))
+    counts = []
+    for i, names in enumerate(column_sets):
+        present = reduce(Column.__and__, [df[f"`{name}`"].isNotNull() for name in names])
+        counts += [F.count_if(present).alias(f"n_{i}"), F.count_distinct(*map(value, names)).alias(f"d_{i}")]
+    row = df.agg(*counts).first()
+    return {names for i, names in enumerate(column_sets) if row[f"n_{i}"] > row[f"d_{i}"]}
+
+
+def repeated_column_sets(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """The column sets that do not identify rows: two rows without nulls agree in all their columns.
+
+    Equal values in any few rows prove that, so most sets are settled on
+    ``PROBED_ROWS`` rows. Only those left are counted over the whole table.
+    Texts are compared by their SHA-256, which keeps long ones out of the shuffle.
+    """
+    found = _with_repeats(df.limit(PROBED_ROWS), column_sets) if column_sets else set()
+    left = [names for names in column_sets if names not in found]
+    return found | (_with_repeats(df, left) if left else set())
 
 
 def column_uniqueness(spark: SparkSession, frames: dict[str, DataFrame],
                       columns: dict[str, list[str]] | None = None) -> DataFrame:
     """``(table_name, column_name, n_present, n_null, is_unique)`` per scalar column.
 
-    Distinct 64-bit hashes are counted first, which shuffles 8 bytes per value
-    instead of the value: as many distinct hashes as values proves the values
-    distinct. Only a column with a few repeated hashes, which may be hash
-    collisions, is counted exactly. A column with more repeats than
-    ``16 + 8 * n^2 / 2^64`` (eight times the expected collisions) is not
-    unique except with vanishing probability.
+    A column is unique when it has a value and no value twice; see
+    ``repeated_column_sets``. ``columns`` optionally limits the columns per table.
     """
-    parts = []
-    types = {}
+    rows = []
     for name, df in frames.items():
-        if df is None:
-            continue
-        fields = [f for f in df.schema.fields if is_scalar(f.dataType)
-                  and (columns is None or f.name in set(columns.get(name, [])))]
-        types.update({(name, f.name): f.dataType for f in fields})
-        if fields:
-            parts.append(_hash_stats(name, df, fields))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, column_name string, n_present bigint, "
-                                         "n_null bigint, is_unique boolean")
-    stats = _union(parts).collect()
-    rows, recheck = [], {}
-    for r in stats:
-        deficit = r.n_present - r.n_hashes
-        slack = 16 + 8 * (r.n_present ** 2) / 2.0 ** 64
-        if deficit == 0 or deficit > slack:
-            rows.append((r.table_name, r.column_name, r.n_present, r.n_rows - r.n_present,
-                         r.n_present > 0 and deficit == 0))
-        else:
-            recheck.setdefault(r.table_name, []).append(r.column_name)
-    result = spark.createDataFrame(rows, "table_name string, column_name string, n_present bigint, "
-                                         "n_null bigint, is_unique boolean")
-    if recheck:
-        exact = column_distinct_counts({t: frames[t] for t in recheck}, recheck).select(
-            "table_name", "column_name", "n_present", "n_null",
-            ((F.col("n_present") > 0) & (F.col("n_distinct") == F.col("n_present"))).alias("is_unique"))
-        result = result.unionByName(exact)
-    return result
-
-
-def _hash_stats(name: str, df: DataFrame, fields: list) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(fields):
-        c = df[f"`{f.name}`"]
-        aggs += [F.count(c).alias(f"_p_{i}"), F.count_distinct(_value_hash(c, f.dataType)).alias(f"_h_{i}")]
-    per_column = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"_p_{i}").alias("n_present"),
-                 F.col(f"_h_{i}").alias("n_hashes")) for i, f in enumerate(fields)])
-    return df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("_n").alias("n_rows"), F.inline(per_column))
+        names = [] if df is None else [f.name for f in df.schema.fields if is_scalar(f.dataType)
+                                       and (columns is None or f.name in set(columns.get(name, [])))]
+        if names:
+            repeated = repeated_column_sets(df, [(column,) for column in names])
+            rows += [(name, r.column_name, r.n_present, r.n_rows - r.n_present,
+                      r.n_present > 0 and (r.column_name,) not in repeated)
+                     for r in _stats(name, df, names, {"n_present": F.count}).collect()]
+    return spark.createDataFrame(rows, "table_name string, column_name string, n_present bigint, "
+                                       "n_null bigint, is_unique boolean")
+
+
+def composite_keys(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
+    """Pairs of columns without nulls that identify the rows of a table where neither column does alone."""
+    rows = []
+    for name, df in frames.items():
+        names = sorted(f.name for f in df.schema.fields if is_scalar(f.dataType))
+        stats = _stats(name, df, names, {"n_present": F.count}).collect() if names else []
+        whole = [(r.column_name,) for r in stats if r.n_present == r.n_rows]
+        alone = sorted(column for column, in repeated_column_sets(df, whole))
+        pairs = list(combinations(alone, 2))
+        repeated = repeated_column_sets(df, pairs)
+        rows += [(name, *pair, stats[0].n_rows) for pair in pairs if pair not in repeated]
+    return spark.createDataFrame(rows, "table_name string, column_1 string, column_2 string, n_rows bigint")
 
 
 def unique_column_candidates(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:

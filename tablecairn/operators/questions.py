@@ -36,7 +36,7 @@ def answerable(requests: DataFrame) -> DataFrame:
 
 def request_intake(requests: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted requests with defaults applied, and rejected ones with a reason."""
-    registered = sources.filter(F.col("url").isNotNull() & (F.trim("url") != "")).select(
+    registered = sources.filter(~is_blank("url")).select(
         "source_id", F.lit(True).alias("_registered"))
     rows = distinct_requests(requests).join(registered, "source_id", "left")
     reason = (F.when(is_blank("question"), F.lit("blank question"))

@@ -52,5 +52,10 @@ def unique_column_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.unique_column_candidates(spark, shared_frames(spark, base_dir))
 
 
+def composite_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column pairs that could serve as a table's key, for tables that declare none."""
+    return profile.composite_keys(spark, shared_frames(spark, base_dir))
+
+
 def column_samples(spark: SparkSession, base_dir: str, k: int = 3, leave_out=()) -> DataFrame:
     return profile.column_samples(spark, shared_frames(spark, base_dir), k=k, leave_out=leave_out)

@@ -22,6 +22,9 @@ SERVICE_SCHEMAS = {
     "raw_catalog_columns": "source_id bigint, table_name string, ordinal int, column_name string, "
                            "data_type string, nullable boolean, default_value string, "
                            "captured_at timestamp",
+    "raw_catalog_captures": "source_id bigint, table_name string, ordinal int, column_name string, "
+                            "data_type string, nullable boolean, default_value string, "
+                            "captured_at timestamp",
     "raw_catalog_constraints": "source_id bigint, table_name string, constraint_name string, "
                                "kind string, from_columns array<string>, to_table string, "
                                "to_columns array<string>",

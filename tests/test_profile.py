@@ -2,8 +2,9 @@
 
 import datetime as dt
 import decimal
+from itertools import combinations
 
-from tablecairn.operators.profile import column_uniqueness
+from tablecairn.operators.profile import column_uniqueness, composite_keys
 
 SCHEMA = ("i int, wide long, flag boolean, d date, ts timestamp, price decimal(10,2), "
           "big decimal(30,2), name string, same string, x double, lone int, empty int")
@@ -40,3 +41,19 @@ def test_uniqueness_matches_brute_force(spark):
         values = [r[i] for r in rows if r[i] is not None]
         expected = (len(values), len(rows) - len(values), len(values) > 0 and len(set(values)) == len(values))
         assert got[field.name] == expected, field.name
+
+
+def test_composite_keys_against_all_pairs_of_rows(spark):
+    rows = [(1, 1, "a", 0.0, None), (1, 2, "a", 1.0, 1), (2, 1, "A", -0.0, 2), (2, 2, "a ", 1.0, 3)]
+    kind = "a int, b int, c string, d double, e int"
+    tables = {"t": spark.createDataFrame(rows, kind), "repeated": spark.createDataFrame([*rows, rows[0]], kind),
+              "empty": spark.createDataFrame([], kind)}
+    names = "abcde"
+    expected = set()
+    for table, given in (("t", rows), ("repeated", [*rows, rows[0]])):
+        for i, j in combinations(range(5), 2):
+            one, other = [r[i] for r in given], [r[j] for r in given]
+            if (None not in one + other and len(set(one)) < len(given) > len(set(other))
+                    and len(set(zip(one, other))) == len(given)):
+                expected.add((table, names[i], names[j], len(given)))
+    assert expected and {tuple(r) for r in composite_keys(spark, tables).collect()} == expected
