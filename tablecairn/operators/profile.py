@@ -152,15 +152,19 @@ def column_uniqueness(spark: SparkSession, frames: dict[str, DataFrame],
     A column is unique when it has a value and no value twice; see
     ``repeated_column_sets``. ``columns`` optionally limits the columns per table.
     """
-    rows = []
-    for name, df in frames.items():
+    def of_table(item: tuple[str, DataFrame | None]) -> list[tuple]:
+        name, df = item
         names = [] if df is None else [f.name for f in df.schema.fields if is_scalar(f.dataType)
                                        and (columns is None or f.name in set(columns.get(name, [])))]
-        if names:
-            repeated = repeated_column_sets(df, [(column,) for column in names])
-            rows += [(name, r.column_name, r.n_present, r.n_rows - r.n_present,
-                      r.n_present > 0 and (r.column_name,) not in repeated)
-                     for r in _stats(name, df, names, {"n_present": F.count}).collect()]
+        if not names:
+            return []
+        repeated = repeated_column_sets(df, [(column,) for column in names])
+        return [(name, r.column_name, r.n_present, r.n_rows - r.n_present,
+                 r.n_present > 0 and (r.column_name,) not in repeated)
+                for r in _stats(name, df, names, {"n_present": F.count}).collect()]
+
+    with ThreadPoolExecutor(8) as pool:  # Spark runs the jobs of several tables side by side
+        rows = [row for part in pool.map(of_table, frames.items()) for row in part]
     return spark.createDataFrame(rows, "table_name string, column_name string, n_present bigint, "
                                        "n_null bigint, is_unique boolean")
 
