@@ -19,7 +19,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from tablecairn.llm.tokenization import ChunkCache, text_slices
+from tablecairn.llm.tokenization import SLICE_BYTES, ChunkCache
+from tablecairn.llm.word_hashes import column_slices
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -144,7 +145,7 @@ def encode_documents(docs: DataFrame, ranks: str, pattern: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _replay(ranks, pattern)[1]
         for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in column_slices(batch.column("text"), SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(texts)), pa.array(cache.ids(texts), pa.binary())],
                     ["doc_id", "ids"])

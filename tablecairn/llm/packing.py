@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tablecairn.llm.tokenization import library_cache, text_slices
+from tablecairn.llm.tokenization import SLICE_BYTES, library_cache
+from tablecairn.llm.word_hashes import column_slices
 
 _SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
@@ -42,7 +43,7 @@ def power_of_two_sequences(docs: DataFrame, tokenizer: str, end_id: int, longest
         cache, end = library_cache(tokenizer), struct.pack("<I", end_id)
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in column_slices(batch.column("text"), SLICE_BYTES):
                 rows = []
                 for doc_id, ids in zip(doc_ids[first:], cache.ids(texts)):
                     ids, start = ids + end, 0

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tablecairn.llm.tokenization import library_cache, text_slices
+from tablecairn.llm.tokenization import SLICE_BYTES, library_cache
+from tablecairn.llm.word_hashes import column_slices
 
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens bigint"
 
@@ -70,7 +71,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = library_cache(tokenizer)
         for batch in _first_of_each(batches):
-            counts = [len(ids) // 4 for _, texts in text_slices(batch.column("text")) for ids in known.ids(texts)]
+            counts = [len(ids) // 4 for _, texts in column_slices(batch.column("text"), SLICE_BYTES) for ids in known.ids(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("content"), pa.array([digest] * len(counts), pa.string()), pa.array(counts, pa.int64())],
                 ["content", "tokenizer", "n_tokens"])

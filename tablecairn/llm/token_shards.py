@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tablecairn.llm.tokenization import library_cache, text_slices
+from tablecairn.llm.tokenization import SLICE_BYTES, library_cache
+from tablecairn.llm.word_hashes import column_slices
 
 #: A shard is closed once it has this many ids. Documents are not cut, so one may be longer.
 SHARD_TOKENS = 1 << 21
@@ -150,7 +151,7 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int, path: str)
 
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in column_slices(batch.column("text"), SLICE_BYTES):
                 for doc_id, encoded in zip(ids[first:], cache.ids(texts)):
                     doc_ids.append(doc_id)
                     parts.append(encoded + end)

@@ -11,24 +11,28 @@ from __future__ import annotations
 
 import gc
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import chain, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tablecairn.llm.word_hashes import column_slices
 
 #: Chunks that one Python worker remembers; beyond that it starts afresh.
 REMEMBERED_CHUNKS = 1_300_000
+#: Text encoded at a time, in bytes. The more, the fewer distinct chunks are looked up for each.
+SLICE_BYTES = 8_000_000
 #: Text held as Python strings at a time, in bytes.
-SLICE_BYTES = 2_000_000
-
-_BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
+_STRING_BYTES = 2_000_000
 
+#: Bytes that may follow a blank where a text is cut. Those up to 0x20 are white space or control characters.
+_STARTS = np.arange(256) > 0x20
+#: Where blanks belong to tokens, a cut must not fall before more white space, which can also begin with these bytes.
+_STARTS_AFTER_KEPT_BLANK = _STARTS & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 #: Marks that end a word. Encoders split them from a letter or digit before them.
 _TAIL = ".,;:!?"
@@ -58,11 +62,22 @@ class ChunkCache(dict):
         super().__init__()
         self.encode, self.keeps_blank = encode, keeps_blank
 
-    def chunks(self, text: str) -> list[str]:
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The chunks of all texts, each with the blank before it, and the number of chunks before each text's end."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        content = (texts.buffers()[2] or pa.py_buffer(b""))[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        content_bytes = np.frombuffer(content, np.uint8)
+        is_start = content_bytes == 0x20
         if not self.keeps_blank:
-            return text.replace("\n", " ").split(" ")
-        first, *rest = _BLANK_BEFORE_WORD.split(text)
-        return [first, *[" " + chunk for chunk in rest]]
+            is_start |= content_bytes == 0x0A
+        is_start[:-1] &= (_STARTS_AFTER_KEPT_BLANK if self.keeps_blank else _STARTS)[content_bytes[1:]]
+        is_start[bounds[1:][bounds[1:] > 0] - 1] = False  # what follows belongs to the next text
+        is_start[bounds[:-1][bounds[:-1] < len(content_bytes)]] = True
+        starts = np.flatnonzero(is_start)
+        chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(content_bytes))), content)
+        return chunks, np.searchsorted(starts, bounds)
 
     def _learn(self, unknown: list[str]) -> None:
         """Encode chunks. A word before closing marks is encoded, and found again, without them."""
@@ -80,18 +95,20 @@ class ChunkCache(dict):
             self[chunk] = self[word] + self[chunk[len(word):]]
 
     @_no_cycle_search()
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of a string column; a null or empty text has none."""
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()
-        parts = [self.chunks(text) for text in texts]
-        # The few chunks of these texts lie closer together in memory than all that are remembered.
-        here = dict.fromkeys(chain.from_iterable(parts))
-        here.update(zip(here, map(self.get, list(here))))
-        unknown = [chunk for chunk, known in here.items() if known is None]
-        self._learn(unknown)
-        here.update(zip(unknown, map(self.__getitem__, unknown)))
-        return [b"".join(map(here.__getitem__, part)) for part in parts]
+        chunks, bounds = self._cut(texts)
+        coded = chunks.dictionary_encode()
+        distinct = (coded.dictionary if self.keeps_blank else pc.utf8_trim(coded.dictionary, " \n")).to_pylist()
+        found = list(map(self.get, distinct))
+        self._learn([chunk for chunk, known in zip(distinct, found) if known is None])
+        found = [self[chunk] if known is None else known for chunk, known in zip(distinct, found)]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        content = (ids.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[bounds].tolist()
+        return [content[start:stop] for start, stop in zip(bounds, bounds[1:])]
 
 
 #: Words that the library encodes in one call; it spends much of its time on each call's text as such.
@@ -165,6 +182,6 @@ def library_cache(path: str) -> ChunkCache:
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Texts of an Arrow column (null as empty) with the row they start at, about ``SLICE_BYTES`` at a time."""
-    for start, part in column_slices(column, SLICE_BYTES):
+    """Texts of an Arrow column (null as empty) with the row they start at, a few megabytes at a time."""
+    for start, part in column_slices(column, _STRING_BYTES):
         yield start, [text or "" for text in part.to_pylist()]
