@@ -166,9 +166,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     # If x does not link to the hub but links to y, it shares more than this many of y's changes.
     needed = F.floor((100 * F.col("removed") + percent * F.col("added")) / (100 + percent)) + 1
-    far = compared.filter("NOT linked").select("hub", F.col("doc").alias("x"), F.explode("changes").alias("change"))
-    near = compared.select("hub", F.col("doc").alias("y"), F.explode(F.slice(
-        "changes", F.lit(1), F.greatest(F.lit(0), F.size("changes") - needed + 1).cast("int"))).alias("change"))
+    # Changes differ between x and y just where their sets do, and a set that links to another differs in at most so many shingles.
+    differing = F.floor((F.col("hub_size") - F.col("removed") + F.col("added")) * (100 - percent) / percent)
+
+    def first_changes(length: Column) -> Column:
+        return F.explode(F.slice("changes", F.lit(1), F.least(differing + 1, length).cast("int"))).alias("change")
+
+    # All changes against one hub are in one order, so the first ones of x and y have one in common.
+    far = compared.filter("NOT linked").select("hub", F.col("doc").alias("x"), first_changes(F.size("changes")))
+    near = compared.select("hub", F.col("doc").alias("y"), first_changes(F.greatest(F.lit(0), F.size("changes") - needed + 1)))
     beyond = (far.join(near, ["hub", "change"]).filter("x <> y")
               .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("hub").alias("hub")))
     side = compared.select("hub", "doc", "hub_size", "added", "removed", "changes")
