@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablecairn.llm import queries
+from tablecairn.llm import language_model, queries
 from tablecairn.llm.chat_examples import prefix_target_examples, read_conversations, whole_examples
 from tablecairn.llm.exact_dedup import exact_duplicates
 from tablecairn.llm.language_model import score_documents
@@ -238,7 +238,10 @@ def test_shingles_of_sliced_columns_and_long_words():
     assert all((a == b).all() for a, b in zip(whole[2:], sliced)) and (whole[2] == whole[4]).all()
 
 
-def test_language_model_equals_brute_force(spark, docs, nothing):
+@pytest.mark.parametrize("held", [1 << 20, 8, 1])
+def test_language_model_equals_brute_force(spark, docs, nothing, monkeypatch, held):
+    # With few words held in memory, the others' counts are joined. Scores must not change.
+    monkeypatch.setattr(language_model, "VOCABULARY", held)
     texts = dict(enumerate(TEXTS))
     split = {n: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for n, t in texts.items()}
     words = [word for found in split.values() for word in found]
