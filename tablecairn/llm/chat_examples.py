@@ -1,8 +1,8 @@
 """Chat examples by prefix and target: every assistant turn is one example.
 
 An example's context is everything said before its reply, and only the reply is
-trained on. Contexts of one conversation are prefixes of each other, so each
-row holds just the text that its example adds; ``whole_examples`` joins them.
+trained on. Each row holds its whole context, so the examples of a conversation
+grow with the square of its length.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 
+#: Examples of one conversation that are written out together. Long conversations are dealt to many tasks.
+_TOGETHER = 64
+
+
 def escape(text: Column) -> Column:
     """Rewrites ``&`` and ``<|`` so that no text can hold a mark; ``unescape`` restores it."""
     return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<|"), F.lit("&lt;|"))
@@ -25,10 +29,9 @@ def unescape(text: Column) -> Column:
 def prefix_target_examples(conversations: DataFrame) -> DataFrame:
     """One row per assistant turn, and one for what follows a conversation's last reply.
 
-    Returns ``conv_id``, ``example`` (from 1), ``text`` (formatted turns since
-    the previous example), ``context_chars`` (formatted characters of the
-    examples before), ``loss_start`` and ``loss_length`` (the reply's place in
-    ``text``; null where a row has none). Turns are ordered by ``turn``, nulls
+    Returns ``conv_id``, ``example`` (from 1), ``is_last`` (of its conversation),
+    ``text`` (all formatted turns up to and with the reply), ``loss_start`` and
+    ``loss_length`` (the reply's place in ``text``; null where a row has none). Turns are ordered by ``turn``, nulls
     first, then by role and text; repeated turns are all kept. Null roles and
     texts count as empty. Conversations with a null ``conv_id`` are taken as one.
     """
@@ -50,32 +53,38 @@ def prefix_target_examples(conversations: DataFrame) -> DataFrame:
         F.min("place").alias("context_chars"),
         F.max(F.when(reply, F.col("place") + F.col("head_chars"))).alias("reply_place"),
         F.max(F.when(reply, F.col("body_chars"))).alias("loss_length"))
-    return rows.select(
-        "conv_id", "example", F.array_join(F.col("turns.formatted"), "").alias("text"), "context_chars",
-        (F.col("reply_place") - F.col("context_chars")).alias("loss_start"), "loss_length")
+    added = rows.select("conv_id", "example", F.array_join(F.col("turns.formatted"), "").alias("added"), "context_chars",
+                        F.col("reply_place").alias("loss_start"), "loss_length")
+    whole = added.groupBy(F.col("conv_id").alias("_conv")).agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("example", "added")))["added"], "").alias("_whole"),
+        F.max("example").alias("_examples"))
+    whole = whole.withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor(F.col("_examples") / _TOGETHER))))
+    places = added.select("conv_id", "example", "loss_start", "loss_length",
+                          (F.col("context_chars") + F.length("added")).alias("chars"))
+    return places.join(whole, F.col("conv_id").eqNullSafe(F.col("_conv"))
+                       & (F.floor(F.col("example") / _TOGETHER) == F.col("_part"))).select(
+        "conv_id", "example", (F.col("example") == F.col("_examples")).alias("is_last"),
+        F.col("_whole").substr(F.lit(1), F.col("chars")).alias("text"), "loss_start", "loss_length")
 
 
 def whole_examples(examples: DataFrame) -> DataFrame:
-    """``conv_id, example, context, reply``: each example with its whole context written out.
-
-    The output grows with the square of a conversation's length, since every
-    example repeats what was said before.
-    """
-    so_far = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.array_join(F.collect_list("text").over(so_far), "")
+    """``conv_id, example, context, reply`` of every row that has a reply."""
     reply = F.col("text").substr(F.col("loss_start") + 1, F.col("loss_length"))
-    return (examples.select("conv_id", "example", "loss_start", reply.alias("reply"),
-                            F.concat(earlier, F.col("text").substr(F.lit(1), F.col("loss_start"))).alias("context"))
-            .filter(F.col("loss_start").isNotNull()).select("conv_id", "example", "context", "reply"))
+    return examples.filter(F.col("loss_start").isNotNull()).select(
+        "conv_id", "example", F.col("text").substr(F.lit(1), F.col("loss_start")).alias("context"), reply.alias("reply"))
 
 
 def read_conversations(examples: DataFrame) -> DataFrame:
     """Parse formatted examples back: ``conv_id``, ``turns`` (role and text, in order), ``replies``
-    (the texts under the loss mask, in order) and ``formatted_chars``."""
+    (the texts under the loss mask, in order) and ``formatted_chars`` (of all examples together).
+
+    A conversation's last row has all its turns; of the others only the reply is moved.
+    """
     reply = F.col("text").substr(F.col("loss_start") + 1, F.col("loss_length"))
-    rows = examples.select("conv_id", F.struct("example", "text", unescape(reply).alias("reply")).alias("row"))
-    whole = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("row")).alias("rows"))
-    whole = whole.select("conv_id", "rows", F.array_join(F.col("rows.text"), "").alias("formatted"))
+    rows = examples.select("conv_id", F.length("text").alias("chars"), F.struct(
+        "example", F.when(F.col("is_last"), F.col("text")).alias("text"), unescape(reply).alias("reply")).alias("row"))
+    whole = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("row")).alias("rows"), F.sum("chars").alias("formatted_chars"))
+    whole = whole.withColumn("formatted", F.element_at("rows", -1)["text"])
 
     def turn(written: Column) -> Column:
         role_and_text = F.split(F.substring(written, len(TURN) + 1, 2**31 - 1), r"<\|text\|>", -1)
@@ -85,4 +94,4 @@ def read_conversations(examples: DataFrame) -> DataFrame:
     return whole.select(
         "conv_id", F.transform(F.slice(written, 1, F.size(written) - 1), turn).alias("turns"),
         F.filter(F.col("rows.reply"), lambda text: text.isNotNull()).alias("replies"),
-        F.length("formatted").cast("long").alias("formatted_chars"))
+        "formatted_chars")

@@ -41,8 +41,11 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations, read them back, and digest all turns and all that is trained on."""
-    read = read_conversations(prefix_target_examples(conversations))
+    """Write conversations as examples, read them back, and digest all turns and all that is trained on."""
+    spark = conversations.sparkSession
+    path = run_folder(spark, "chat_examples")
+    prefix_target_examples(conversations).write.parquet(path)
+    read = read_conversations(spark.read.parquet(path))
     turns = F.array_join(F.transform("turns", lambda turn: F.concat(
         turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
     trained = F.array_join("replies", "")

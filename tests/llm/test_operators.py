@@ -185,6 +185,19 @@ def test_chat_examples_round_trip(spark):
     assert set(whole) == {(1, 1), (1, 2), (3, 1), (3, 2)}
     assert whole[1, 2].context.startswith(whole[1, 1].context + whole[1, 1].reply)
     assert prefix_target_examples(turns.limit(0)).count() == 0
+    # What is written and read back has the whole context of every reply.
+    chars = {r.conv_id: r.formatted_chars for r in queries.conversation_digests(turns).collect()}
+    one_turn = len("<|turn|>assistant<|text|></s>[INST] ok [/INST]<|end|>")
+    assert chars[3] == one_turn + 2 * one_turn
+
+
+def test_long_conversations_keep_all_examples(spark):
+    # Made-up turns: more replies than are written out together.
+    turns = [(None, n, "assistant" if n % 2 else "user", f"t{n}") for n in range(300)]
+    examples = prefix_target_examples(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"))
+    whole = sorted((r.example, r.context, r.reply) for r in whole_examples(examples).collect())
+    assert [reply for _, _, reply in whole] == [f"t{n}" for n in range(1, 300, 2)]
+    assert all(context.count("<|turn|>") == 2 * example for example, context, _ in whole)
 
 
 def brute_groups(texts, words, percent):
