@@ -3,12 +3,13 @@
 Toxic documents go, then exact copies, then near copies; what stays is packed.
 Each stage is a function of the session, the documents that the stage before
 kept, and the folder of input tables. All but the last return documents with
-their columns unchanged.
+their columns unchanged. The first adds ``row_id``, a key of every row's own, by
+which the others choose rows: ``doc_id`` may repeat or be null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablecairn.llm.exact_dedup import exact_duplicates
 from tablecairn.llm.near_duplicates import near_duplicate_groups
@@ -20,24 +21,31 @@ from tablecairn.sources.tables import read_table
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``. Only the ids of ``kept`` are put in memory, part by part."""
-    return docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` whose ``row_id`` is in ``kept``. Only the ids of ``kept`` are put in memory, part by part."""
+    return docs.join(kept.select("row_id").hint("shuffle_hash"), "row_id", "left_semi").select(docs.columns)
+
+
+def _place() -> Column:
+    """Orders rows by ``doc_id``, those without one last. No two rows are equal in it."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not, and number the rows. The numbers hold once the result is written."""
     grammar = fit_grammar(docs, read_table(spark, base_dir, "labels"))
-    return docs.filter(toxicity(grammar)("text")["score"] < 0.5)
+    return docs.filter(toxicity(grammar)("text")["score"] < 0.5).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the smallest identifier of each text."""
-    return _keep(docs, exact_duplicates(docs).filter("kept"))
+    """Keep one row of each text, that with the smallest identifier."""
+    return _keep(docs, exact_duplicates(docs.select(_place().alias("doc_id"), "text")).filter("kept").select("doc_id.row_id"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return _keep(docs, near_duplicate_groups(docs).filter("component_id = doc_id"))
+    """Keep one row of each group that shares four fifths of its five-word shingles, that with the smallest identifier."""
+    groups = near_duplicate_groups(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    placed = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(docs.select("row_id", "doc_id"), "row_id")
+    return _keep(docs, placed.groupBy("component_id").agg(F.min(_place()).alias("first")).select("first.row_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
