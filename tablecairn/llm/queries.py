@@ -104,5 +104,5 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     write_token_shards(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 1, path)
     # Ids are reduced to a checksum before the join, so that they are not moved.
     rows = read_token_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return rows.join(shard_starts(spark, path), ["first_doc", "shard"]).select(
+    return rows.join(shard_starts(spark, path), ["part", "shard"]).select(
         "doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tablecairn.llm.tokenization import SLICE_BYTES, library_cache
@@ -23,7 +24,7 @@ from tablecairn.llm.word_hashes import column_slices
 SHARD_TOKENS = 1 << 21
 #: Bits between two stored counts of ones.
 _STEP = 4096
-_SHARDS = ("first_doc bigint, shard bigint, n_tokens bigint, doc_ids binary, lengths binary, "
+_SHARDS = ("part bigint, shard bigint, first_doc bigint, n_tokens bigint, doc_ids binary, lengths binary, "
            "zeros array<bigint>, planes array<binary>")
 
 
@@ -136,18 +137,19 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int, path: str)
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, end, number = library_cache(tokenizer), struct.pack("<I", end_id), 0
+        part = TaskContext.get().partitionId()  # parts are in the order of their documents
         doc_ids: list[int | None] = []
         parts: list[bytes] = []
         held = 0
 
         def shard() -> pa.RecordBatch:
             matrix = WaveletMatrix.of(np.frombuffer(b"".join(parts), np.uint32))
-            row = (doc_ids[0], number, matrix.length, np.array([-1 if x is None else x for x in doc_ids], np.int64).tobytes(),
+            row = (part, number, doc_ids[0], matrix.length, np.array([-1 if x is None else x for x in doc_ids], np.int64).tobytes(),
                    np.array([len(part) // 4 for part in parts], np.int64).tobytes(), matrix.zeros,
                    [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in matrix.planes])
             return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, (
-                pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.binary())))],
-                ["first_doc", "shard", "n_tokens", "doc_ids", "lengths", "zeros", "planes"])
+                *[pa.int64()] * 4, pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.binary())))],
+                ["part", "shard", "first_doc", "n_tokens", "doc_ids", "lengths", "zeros", "planes"])
 
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
@@ -169,7 +171,8 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int, path: str)
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     """Every document's ``ids`` (little-endian unsigned 32-bit), their number and their ``place`` in the shard.
 
-    ``first_doc`` and ``shard`` name the shard; ``shard_starts`` tells where it lies in the whole corpus.
+    ``part`` and ``shard`` name the shard; ``shard_starts`` tells where it lies in the whole corpus.
+    Null document ids are reported as -1.
     """
     shards = spark.read.schema(_SHARDS).parquet(path)
 
@@ -182,15 +185,15 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(
                     np.append(starts, row["n_tokens"]) * 4), pa.py_buffer(read_matrix(row).ids())]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[name]] * len(lengths), pa.int64()) for name in ("first_doc", "shard")]
+                    [pa.array([row[name]] * len(lengths), pa.int64()) for name in ("part", "shard")]
                     + [pa.array(np.frombuffer(row["doc_ids"], np.int64)), pa.array(starts), pa.array(lengths), ids],
-                    ["first_doc", "shard", "doc_id", "place", "n_tokens", "ids"])
+                    ["part", "shard", "doc_id", "place", "n_tokens", "ids"])
 
-    return shards.mapInArrow(decode, "first_doc bigint, shard bigint, doc_id bigint, place bigint, n_tokens bigint, ids binary")
+    return shards.mapInArrow(decode, "part bigint, shard bigint, doc_id bigint, place bigint, n_tokens bigint, ids binary")
 
 
 def shard_starts(spark: SparkSession, path: str) -> DataFrame:
-    """``first_doc, shard, before``: the ids written before each shard. One short row for every ``SHARD_TOKENS`` ids."""
-    before = Window.orderBy("first_doc", "shard").rowsBetween(Window.unboundedPreceding, -1)
+    """``part, shard, before``: the ids written before each shard. One short row for every ``SHARD_TOKENS`` ids."""
+    before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
     return spark.read.schema(_SHARDS).parquet(path).select(
-        "first_doc", "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
+        "part", "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablecairn.llm import language_model, queries
 from tablecairn.llm.chat_examples import prefix_target_examples, read_conversations, whole_examples
@@ -153,7 +154,7 @@ def test_wavelet_matrix_answers_like_the_list():
 def test_token_shards_round_trip(spark, docs, nothing):
     encoder, path = tokenizer("word_bpe_49k.json"), run_folder(spark, "test_shards")
     write_token_shards(docs, queries.tokenizer_file("word_bpe_49k.json"), 1, path)
-    rows = {r.doc_id: r for r in read_token_shards(spark, path).join(shard_starts(spark, path), ["first_doc", "shard"]).collect()}
+    rows = {r.doc_id: r for r in read_token_shards(spark, path).join(shard_starts(spark, path), ["part", "shard"]).collect()}
     start = 0
     for number, text in enumerate(TEXTS):
         ids = encoder.encode(text or "", add_special_tokens=False).ids + [1]
@@ -161,6 +162,11 @@ def test_token_shards_round_trip(spark, docs, nothing):
         start += len(ids)
     matrix = read_matrix(spark.read.parquet(path).orderBy("first_doc").first().asDict())
     assert matrix.count(1) >= 1
+    unnamed = run_folder(spark, "test_shards")
+    write_token_shards(docs.unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))),
+                       queries.tokenizer_file("word_bpe_49k.json"), 1, unnamed)
+    found = read_token_shards(spark, unnamed).join(shard_starts(spark, unnamed), ["part", "shard"])
+    assert sorted(r.doc_id for r in found.collect()) == [-1, *range(len(TEXTS))]
     empty = run_folder(spark, "test_shards")
     write_token_shards(nothing, queries.tokenizer_file("word_bpe_49k.json"), 1, empty)
     assert read_token_shards(spark, empty).count() == 0
