@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablecairn.llm.chat_examples import prefix_target_examples, read_conversations
 from tablecairn.llm.exact_dedup import exact_duplicates
+from tablecairn.llm.fingerprint_trees import fingerprint_groups
 from tablecairn.llm.language_model import score_documents
 from tablecairn.llm.merge_replay import decode_documents, encode_documents
 from tablecairn.llm.near_duplicates import near_duplicate_groups
 from tablecairn.llm.packing import power_of_two_sequences
+from tablecairn.llm.periodic_runs import collapse_periodic_runs
+from tablecairn.llm.token_alignment import align_tokens, rate_links
 from tablecairn.llm.token_counts import count_tokens
 from tablecairn.llm.token_shards import read_token_shards, shard_starts, write_token_shards
 from tablecairn.llm.toxicity import fit_grammar, score_toxicity
@@ -106,3 +109,31 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = read_token_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return rows.join(shard_starts(spark, path), ["part", "shard"]).select(
         "doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The most repetitive run of each text, and digests of all its runs and of what is left without repeats."""
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return collapse_periodic_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def fingerprint_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents whose fingerprints differ in at most three bits."""
+    return fingerprint_groups(read_table(spark, base_dir, "documents")).withColumn(
+        "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def aligned_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cut every document alike, and how common their links are."""
+    path = run_folder(spark, "aligned_tokens")
+    aligned = align_tokens(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                           tokenizer_file("piece_bpe_32k.model"))
+    aligned.withColumn("groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).write.parquet(path)
+    return rate_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

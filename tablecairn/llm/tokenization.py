@@ -22,10 +22,12 @@ import pyarrow.compute as pc
 
 from tablecairn.llm.word_hashes import column_slices
 
-#: Chunks that one Python worker remembers; beyond that it starts afresh.
-REMEMBERED_CHUNKS = 1_300_000
+#: Memory, in bytes, for the chunks that one Python worker remembers; beyond that it starts afresh.
+REMEMBERED_BYTES = 120_000_000
+#: What Python needs for a chunk besides its characters and ids: two objects and their place in the dictionary.
+_ENTRY_BYTES = 180
 #: Text encoded at a time, in bytes. The more, the fewer distinct chunks are looked up for each.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 #: Text held as Python strings at a time, in bytes.
 _STRING_BYTES = 2_000_000
 
@@ -60,7 +62,7 @@ class ChunkCache(dict):
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], keeps_blank: bool):
         super().__init__()
-        self.encode, self.keeps_blank = encode, keeps_blank
+        self.encode, self.keeps_blank, self.bytes = encode, keeps_blank, 0
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The chunks of all texts, each with the blank before it, and the number of chunks before each text's end."""
@@ -93,12 +95,15 @@ class ChunkCache(dict):
         self.update(zip(fresh, self.encode(fresh)))
         for chunk, word in cut:
             self[chunk] = self[word] + self[chunk[len(word):]]
+        for learned in (fresh, unknown):
+            self.bytes += _ENTRY_BYTES * len(learned) + 2 * sum(map(len, learned))
 
     @_no_cycle_search()
     def ids(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text of a string column; a null or empty text has none."""
-        if len(self) > REMEMBERED_CHUNKS:
+        if self.bytes > REMEMBERED_BYTES:
             self.clear()
+            self.bytes = 0
         chunks, bounds = self._cut(texts)
         coded = chunks.dictionary_encode()
         distinct = (coded.dictionary if self.keeps_blank else pc.utf8_trim(coded.dictionary, " \n")).to_pylist()

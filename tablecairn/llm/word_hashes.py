@@ -43,25 +43,27 @@ def mix(values: np.ndarray) -> np.ndarray:
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A"):ord("Z") + 1] += np.uint64(32)
 _CODES = mix((_LOWER + np.uint64(1)) * np.uint64(_BASE))
+_EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
     up, down = (np.full(length, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
 
 
-_POWERS = _powers(2 * _BLOCK)
+_POWERS = powers(2 * _BLOCK)
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of a string column, and where each text's words begin.
 
-    Words are runs of bytes other than blanks, tabs and line ends; A-Z count as
-    a-z. The second array has one entry more than the column. Nulls are empty.
+    Words are runs of bytes other than blanks, tabs and line ends; with
+    ``any_case`` A-Z count as a-z. The second array has one entry more than the
+    column. Nulls are empty.
     """
-    column = column.cast(pa.large_string())
+    column, codes = column.cast(pa.large_string()), _CODES if any_case else _EXACT_CODES
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
@@ -79,9 +81,9 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         begin = starts[first]
         last = max(first + 1, int(np.searchsorted(stops, begin + _BLOCK, "right")))
         end = stops[last - 1]
-        up, down = _POWERS if end - begin < 2 * _BLOCK else _powers(end - begin + 1)
+        up, down = _POWERS if end - begin < 2 * _BLOCK else powers(end - begin + 1)
         sums = np.zeros(end - begin + 1, np.uint64)
-        np.cumsum(_CODES[data[begin:end]] * up[:end - begin], out=sums[1:])
+        np.cumsum(codes[data[begin:end]] * up[:end - begin], out=sums[1:])
         hashes[first:last] = ((sums[stops[first:last] - begin] - sums[starts[first:last] - begin])
                               * down[starts[first:last] - begin])
         first = last
