@@ -137,7 +137,7 @@ def screened(statements: DataFrame) -> DataFrame:
     return statements.withColumn("blocked_word", word).withColumn("is_safe", word.isNull())
 
 
-def _call_results(replies: DataFrame) -> DataFrame:
+def call_results(replies: DataFrame) -> DataFrame:
     """Per generation or repair call, in one pass over the replies: the cleaned
     statement of its latest reply (as :func:`cleaned_statements`), and for a
     call that got no reply at all its latest error text."""
@@ -166,7 +166,7 @@ def repair_trace(routes: DataFrame, replies: DataFrame, execution_log: DataFrame
     """
     uncached = routes.filter(F.col("route").isin("miss", "bypass")).select("request_id")
     attempts = uncached.select("request_id", F.explode(F.sequence(F.lit(1), F.lit(MAX_ATTEMPTS))).alias("attempt"))
-    joined = (attempts.join(screened(_call_results(replies)), ["request_id", "attempt"], "left")
+    joined = (attempts.join(screened(call_results(replies)), ["request_id", "attempt"], "left")
               .join(executions(execution_log), ["request_id", "attempt"], "left"))
     outcome = (F.when(F.col("sql").isNull(), "model_failed")
                .when(F.col("blocked_word").isNotNull(), "blocked")

@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tablecairn.functions.text import blocked_word, clean_sql
-from tablecairn.operators.query import QueryRunner, run_statements
+from tablecairn.operators.query import FAILED, OK, REFUSED, QueryRunner
 from tablecairn.operators.sinks import json_rows
+from tablecairn.operators import questions as q
+from tablecairn.operators.statements import StatementStore, run_attempts
+from tablecairn.plans import questions
 from tablecairn.plans.profiling import WAREHOUSE_SOURCE_ID
-from tablecairn.session import run_folder
+from tablecairn.session import run_folder, stored
 from tablecairn.sources.tables import SHARED_TABLES, read_shared, read_table
 
 
+#: Folders over which answers are spread by request, so that one request is found in one of them.
+ANSWER_BUCKETS = 64
+
+
 def proposed_statements(spark: SparkSession, base_dir: str, source_id: int = WAREHOUSE_SOURCE_ID) -> DataFrame:
     """Distinct statements proposed for a source: cleaned replies and cached SQL."""
     replies = (read_table(spark, base_dir, "model_replies")
@@ -26,16 +33,56 @@ def proposed_statements(spark: SparkSession, base_dir: str, source_id: int = WAR
 def run_query(spark: SparkSession, base_dir: str, parallelism: int = 8) -> DataFrame:
     """Status and row count of every distinct statement proposed for the warehouse.
 
-    Statement texts are walked on the driver (each becomes its own Spark
-    query); the data they read stays distributed.
+    Results are read in full, so an error in any row counts, but not kept.
     """
-    statements = proposed_statements(spark, base_dir).select(
-        "statement", blocked_word("statement").isNull().alias("safe"))
-    pairs = [(r.statement, r.safe) for r in statements.toLocalIterator()]
+    statements = proposed_statements(spark, base_dir)
     runner = QueryRunner(spark, read_shared(spark, base_dir, SHARED_TABLES))
-    rows = run_statements(runner, pairs, parallelism)
-    return spark.createDataFrame([(s, st, n) for s, st, n, _ in rows],
-                                 "statement string, status string, row_count bigint")
+    store = StatementStore(runner, run_folder(spark, "statements"), rows_of=None, parallelism=parallelism)
+    ran = store.outcomes(statements.filter(blocked_word("statement").isNull()).select(F.col("statement").alias("sql")))
+    return statements.join(ran.withColumnRenamed("sql", "statement"), "statement", "left").select(
+        "statement", F.when(F.col("run_status").isin(OK, FAILED), F.col("run_status")).otherwise(REFUSED).alias("status"),
+        "row_count")
+
+
+def answer_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None, source_id: int = WAREHOUSE_SOURCE_ID) -> DataFrame:
+    """Answer all questions about the warehouse anew, with the logged replies in the model's place.
+
+    Cached statements and replies run for real, and each failure leads to the
+    next logged repair. The answers and every result's rows stay in ``out_dir``,
+    where ``answer_rows`` finds them by request.
+    """
+    out = out_dir or run_folder(spark, "replayed_answers")
+    routes = stored(questions.routes(spark, base_dir).filter(F.col("source_id") == source_id), f"{out}/routes")
+    replies = stored(q.call_results(read_table(spark, base_dir, "model_replies"))
+                     .join(routes.select("request_id"), "request_id", "left_semi"), f"{out}/replies")
+    is_hit = F.col("route") == "hit"
+    first = routes.join(replies.filter("attempt = 1"), "request_id", "left").select(
+        "request_id", F.when(is_hit, F.col("cached_sql")).otherwise(F.col("sql")).alias("sql"),
+        F.when(~is_hit, F.col("model_error")).alias("model_error"))
+
+    def repaired(failed: DataFrame, attempt: int) -> DataFrame:
+        return failed.select("request_id").join(replies.filter(F.col("attempt") == attempt), "request_id", "left").select(
+            "request_id", "sql", "model_error")
+
+    runner = QueryRunner(spark, read_shared(spark, base_dir, SHARED_TABLES))
+    answers = routes.select("request_id", "route").join(
+        run_attempts(first, repaired, StatementStore(runner, out), q.MAX_ATTEMPTS), "request_id")
+    bucket = F.pmod("request_id", F.lit(ANSWER_BUCKETS)).alias("bucket")
+    (answers.select("*", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/answers"))
+    return spark.read.parquet(f"{out}/answers").select(
+        "request_id", "route", "status", "attempts", "sql", "row_count", "error")
+
+
+def answer_rows(spark: SparkSession, out_dir: str, request_id: int) -> DataFrame | None:
+    """The result rows ``(row_pos, row_json)`` of one request of an ``answer_replay``, or None if it has none.
+
+    Only the folder of the request's answer and that of its result are read.
+    """
+    answer = (spark.read.parquet(f"{out_dir}/answers").filter(
+        (F.col("bucket") == request_id % ANSWER_BUCKETS) & (F.col("request_id") == request_id)).first())
+    if answer is None or answer.statement_id is None:
+        return None
+    return spark.read.parquet(f"{out_dir}/results/statement_id={answer.statement_id}").orderBy("row_pos")
 
 
 def json_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

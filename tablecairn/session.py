@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,3 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/tablecairn/{job}/{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write a table in place of what is at ``path`` and read it back, so that nothing is computed twice."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.parquet(path)
