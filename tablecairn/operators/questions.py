@@ -121,15 +121,15 @@ def distinct_misses(routes: DataFrame) -> DataFrame:
         F.count("*").alias("n_requests"))  # routes hold one row per request
 
 
-def cleaned_statements(replies: DataFrame) -> DataFrame:
+def cleaned_statements(replies: DataFrame, *also: str) -> DataFrame:
     """One cleaned statement per generation or repair call that returned a reply.
 
     Among several replies to one call the latest ``replied_at`` wins, then the
-    larger text.
+    larger text. ``also`` names further columns to take from it.
     """
     calls = replies.filter(F.col("purpose").isin("generate", "repair") & F.col("reply").isNotNull())
-    latest = calls.groupBy("request_id", "attempt").agg(F.max(F.struct("replied_at", "reply")).alias("_r"))
-    return latest.select("request_id", "attempt", clean_sql(F.col("_r.reply")).alias("sql"))
+    latest = calls.groupBy("request_id", "attempt").agg(F.max(F.struct("replied_at", "reply", *also)).alias("_r"))
+    return latest.select("request_id", "attempt", clean_sql(F.col("_r.reply")).alias("sql"), *[f"_r.{name}" for name in also])
 
 
 def screened(statements: DataFrame) -> DataFrame:

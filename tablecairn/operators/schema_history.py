@@ -45,6 +45,40 @@ def schema_changes(captures: DataFrame) -> DataFrame:
         "source_id", "previous_captured_at", "captured_at", "table_name", "column_name", "change", "old_type", "new_type")
 
 
+def schema_versions(captures: DataFrame) -> DataFrame:
+    """``source_id, captured_at, context_version``: each capture's version of its source's listing.
+
+    The first capture is version 1, and each that lists anything else than the
+    one before it starts a new version. Unknown nullability counts as nullable
+    and an empty default as none; all else compares exactly.
+    """
+    column = F.struct("table_name", "ordinal", "column_name", "data_type", F.coalesce("nullable", F.lit(True)).alias("nullable"),
+                      F.when(F.col("default_value") != "", F.col("default_value")).alias("default_value"))
+    listings = captures.groupBy("source_id", "captured_at").agg(
+        F.sha2(F.to_json(F.sort_array(F.collect_set(column))), 256).alias("listing"))
+    in_order = Window.partitionBy("source_id").orderBy("captured_at")
+    is_new = F.coalesce(F.col("listing") != F.lag("listing").over(in_order), F.lit(True))
+    return listings.withColumn("is_new", is_new.cast("int")).select(
+        "source_id", "captured_at", F.sum("is_new").over(in_order).cast("int").alias("context_version"))
+
+
+def versions_read(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """``request_id, source_id, context_version, built``: the version that holds when each request comes in.
+
+    That is the source's latest one at or before ``received_at``, or its first.
+    ``built`` marks the first request that reads a version.
+    """
+    times = versions.groupBy("source_id").agg(F.array_sort(F.collect_list(F.struct("captured_at", "context_version"))).alias("times"))
+    known = F.filter("times", lambda capture: capture["captured_at"] <= F.col("received_at"))
+    reads = requests.join(times, "source_id", "left").select(
+        "request_id", "source_id", "received_at", F.coalesce(
+            F.try_element_at(known, F.lit(-1)), F.try_element_at("times", F.lit(1)))["context_version"].alias("context_version"))
+    first = (reads.filter("context_version IS NOT NULL").groupBy("source_id", "context_version")
+             .agg(F.min_by("request_id", F.struct("received_at", "request_id")).alias("request_id")))
+    return reads.join(first.select("request_id", F.lit(True).alias("built")), "request_id", "left").select(
+        "request_id", "source_id", "context_version", F.coalesce("built", F.lit(False)).alias("built"))
+
+
 def _names(text: Column, name: Column) -> Column:
     """Whether ``text`` holds ``name`` as a whole word; both in lower case."""
     return F.rlike(text, F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), name, F.lit(r"\E(?![\p{L}\p{N}_])")))

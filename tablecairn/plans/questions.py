@@ -141,3 +141,8 @@ def statement_error_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 def answer_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds from receipt to answer per route and day, to see the time a cache hit saves."""
     return mon.answer_latency(routes(spark, base_dir), _t(spark, base_dir, "execution_log"))
+
+
+def sql_table_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many requests' SQL names each table, to see tables that the model invents and tables that no question needs."""
+    return mon.table_usage(_t(spark, base_dir, "model_replies"), _t(spark, base_dir, "raw_catalog_columns"))
