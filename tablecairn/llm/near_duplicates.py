@@ -10,14 +10,17 @@ with one hub among those that share a prefix shingle. Two documents whose
 changes against the hub have nothing in common are at most as similar to each
 other as each is to the hub. So beyond the hub's own links only documents that
 share enough changes need comparing, and changes are joined by the same prefix
-rule. Groups come out exactly as if all pairs had been compared.
+rule. Where many documents that do not link to the hub share a change, as copies
+of a newer version do, they get a new hub among themselves, round by round. Groups
+come out exactly as if all pairs had been compared.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,10 @@ from tablecairn.session import run_folder
 #: Cells of the frequency table, in powers of two. Shingles that share a cell share their rank.
 _CELL_BITS = 20
 _SLICES = 16
+#: So many documents that share a change are compared with all others that do. More get a new hub.
+_FEW = 8
+#: Rounds of new hubs. Documents that still link to none after these are compared directly, however many they are.
+_ROUNDS = 6
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -123,6 +130,53 @@ def _similar(common: Column, union: Column, percent: int) -> Column:
     return 100 * common >= percent * union
 
 
+def hub_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int,
+              stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar documents among those that share a hub in ``(hub, doc)``.
+
+    ``stored`` writes a table under a name and reads it back.
+    """
+    links = []
+    for number in range(_ROUNDS + 1):
+        compared = stored(_compared(pairs, texts, words), f"compared/{number}").withColumn(
+            "linked", _similar(F.col("hub_size") - F.col("removed"), F.col("hub_size") + F.col("added"), percent))
+        links.append(compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc").alias("b")))
+
+        # If x does not link to the hub but links to y, it shares more than this many of y's changes.
+        needed = F.floor((100 * F.col("removed") + percent * F.col("added")) / (100 + percent)) + 1
+        # Changes differ between x and y just where their sets do, and a set that links to another differs in at most so many shingles.
+        differing = F.floor((F.col("hub_size") - F.col("removed") + F.col("added")) * (100 - percent) / percent)
+
+        def first_changes(length: Column) -> Column:
+            return F.explode(F.slice("changes", F.lit(1), F.least(differing + 1, length).cast("int"))).alias("change")
+
+        # All changes against one hub are in one order, so the first ones of x and y have one in common.
+        far = compared.filter("NOT linked").select("hub", F.col("doc").alias("x"), first_changes(F.size("changes")))
+        near = compared.select("hub", F.col("doc").alias("y"), first_changes(F.greatest(F.lit(0), F.size("changes") - needed + 1)))
+        crowded = stored(far.groupBy("hub", "change").agg(F.count("*").alias("many"), F.min("x").alias("new_hub")).filter(
+            F.col("many") > (_FEW if number < _ROUNDS else 2 ** 62)), f"crowded/{number}")
+        beyond = (far.join(crowded, ["hub", "change"], "left_anti").join(near, ["hub", "change"]).filter("x <> y")
+                  .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("hub").alias("hub")))
+        links.append(_linked_beyond(beyond, compared, percent))
+        if crowded.isEmpty():
+            break
+        members = far.withColumnRenamed("x", "doc").unionByName(near.withColumnRenamed("y", "doc"))
+        pairs = stored(members.join(crowded, ["hub", "change"]).filter("doc <> new_hub")
+                       .select(F.col("new_hub").alias("hub"), "doc").distinct(), f"pairs/{number}")
+    return reduce(DataFrame.unionByName, links)
+
+
+def _linked_beyond(beyond: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Which pairs ``(hub, x, y)`` are similar, by what both change against the hub."""
+    side = compared.select("hub", "doc", "hub_size", "added", "removed", "changes")
+    one, other = (side.select("hub", F.col("doc").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in side.columns[2:]])
+                  for name in ("x", "y"))
+    shared = F.size(F.array_intersect("changes_x", "changes_y"))
+    return beyond.join(one, ["hub", "x"]).join(other, ["hub", "y"]).filter(_similar(
+        F.col("hub_size_x") - F.col("removed_x") - F.col("removed_y") + shared,
+        F.col("hub_size_x") + F.col("added_x") + F.col("added_y") - shared, percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that are linked, directly or through others, by similar shingle sets.
 
@@ -156,37 +210,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
              .select("shingle", "doc_id", F.explode(F.array(step, step + 1)).alias("size")))
     hubs = sized.groupBy("shingle", "size").agg(F.min("doc_id").alias("hub"))
     pairs = stored(sized.join(hubs, ["shingle", "size"]).filter("hub < doc_id")
-                   .select("hub", F.col("doc_id").alias("doc")).distinct(), "pairs")
+                   .select("hub", F.col("doc_id").alias("doc")).distinct(), "first_pairs")
 
     involved = pairs.select(F.explode(F.array("hub", "doc")).alias("doc_id")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
                    .join(involved.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    compared = stored(_compared(pairs, texts, words), "compared").withColumn(
-        "linked", _similar(F.col("hub_size") - F.col("removed"), F.col("hub_size") + F.col("added"), percent))
-
-    # If x does not link to the hub but links to y, it shares more than this many of y's changes.
-    needed = F.floor((100 * F.col("removed") + percent * F.col("added")) / (100 + percent)) + 1
-    # Changes differ between x and y just where their sets do, and a set that links to another differs in at most so many shingles.
-    differing = F.floor((F.col("hub_size") - F.col("removed") + F.col("added")) * (100 - percent) / percent)
-
-    def first_changes(length: Column) -> Column:
-        return F.explode(F.slice("changes", F.lit(1), F.least(differing + 1, length).cast("int"))).alias("change")
-
-    # All changes against one hub are in one order, so the first ones of x and y have one in common.
-    far = compared.filter("NOT linked").select("hub", F.col("doc").alias("x"), first_changes(F.size("changes")))
-    near = compared.select("hub", F.col("doc").alias("y"), first_changes(F.greatest(F.lit(0), F.size("changes") - needed + 1)))
-    beyond = (far.join(near, ["hub", "change"]).filter("x <> y")
-              .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("hub").alias("hub")))
-    side = compared.select("hub", "doc", "hub_size", "added", "removed", "changes")
-    one, other = (side.select("hub", F.col("doc").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in side.columns[2:]])
-                  for name in ("x", "y"))
-    shared = F.size(F.array_intersect("changes_x", "changes_y"))
-    linked = beyond.join(one, ["hub", "x"]).join(other, ["hub", "y"]).filter(_similar(
-        F.col("hub_size_x") - F.col("removed_x") - F.col("removed_y") + shared,
-        F.col("hub_size_x") + F.col("added_x") + F.col("added_y") - shared, percent))
-
-    links = (compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc").alias("b"))
-             .unionByName(linked.select(F.col("x").alias("a"), F.col("y").alias("b"))))
+    links = hub_links(pairs, texts, words, percent, stored)
     groups = classes.join(smallest_reachable(links).withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "content", F.coalesce("label", "first_id").alias("group"))
     return sets.select("doc_id", "n_shingles", "content").join(groups, "content", "left").select(
