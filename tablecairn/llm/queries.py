@@ -82,7 +82,7 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pieces of every document, each a sequence of a power of two of at most 4,096 tokens."""
     pieces = power_of_two_sequences(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", "batch_id")
 
 
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:

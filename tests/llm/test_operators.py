@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablecairn.llm import language_model, queries
+from tablecairn.llm import language_model, packing, queries
 from tablecairn.llm.chat_examples import prefix_target_examples, read_conversations, whole_examples
 from tablecairn.llm.exact_dedup import exact_duplicates
 from tablecairn.llm.language_model import score_documents
@@ -89,6 +89,17 @@ def test_packing(docs, nothing):
     assert power_of_two_sequences(nothing, queries.tokenizer_file("word_bpe_49k.json"), 2).count() == 0
 
 
+def test_batches_hold_pieces_of_one_length(spark):
+    rows = [(n, "word " * (n % 300)) for n in range(3000)] + [(-1, "a long text of many words " * 250_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(2)
+    batches = power_of_two_sequences(docs, queries.tokenizer_file("word_bpe_49k.json"), 2).groupBy("batch_id").agg(
+        F.min("length").alias("least"), F.max("length").alias("most"), F.sum("length").alias("tokens")).collect()
+    assert all(b.least == b.most and b.tokens <= packing.BATCH_TOKENS for b in batches)
+    total = sum(b.tokens for b in batches)
+    assert total == 1_500_001 + sum(n % 300 + 1 for n in range(3000))
+    assert len(batches) <= total // packing.BATCH_TOKENS + 2 * 13  # besides full ones, one for each length and task
+
+
 def test_token_counts_use_and_extend_the_cache(spark, docs, nothing):
     path, cache = queries.tokenizer_file("byte_bpe_50k.json"), run_folder(spark, "test_counts")
     encoder = tokenizer("byte_bpe_50k.json")
