@@ -45,6 +45,8 @@ FITTED_DOCUMENTS = 20_000
 #: A word is learned as an insult when it stands in this many toxic texts and in nearly no others.
 LEAST_TEXTS, LEAST_SHARE = 4, 0.9
 STEM_LENGTHS = (4, 5)
+#: Words whose symbol one task remembers; beyond that it starts afresh.
+REMEMBERED_WORDS = 100_000
 
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 
@@ -66,7 +68,7 @@ class Grammar:
         for word in _TOKEN.findall(text.lower()):
             symbol = known.get(word)
             if symbol is None:
-                if len(known) > 500_000:
+                if len(known) > REMEMBERED_WORDS:
                     known.clear()
                 symbol = known[word] = self.symbol(word)
             written.append(symbol)
@@ -78,11 +80,8 @@ class Grammar:
         return "".join(symbol for symbol in symbols if symbol in PRIOR)
 
     def score(self, matches: str) -> float:
-        """The chance that at least one matched clause is toxic."""
-        clean = 1.0
-        for symbol in matches:
-            clean *= 1 - self.weights[symbol]
-        return 1 - clean
+        """The chance that a text with these matches is toxic. Its strongest clause decides, so weak ones do not add up."""
+        return max((self.weights[symbol] for symbol in matches), default=0.0)
 
 
 def toxicity(grammar: Grammar) -> Callable[[str], Column]:

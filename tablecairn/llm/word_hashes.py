@@ -16,7 +16,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 #: Text whose words are hashed together, so that the arrays in between stay small.
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 
 
 def column_slices(column: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:

@@ -303,6 +303,7 @@ def test_grammar_weighs_clauses():
     assert score("You are an idiot.") > score("What an idiot.") > 0.5 > score("He said idiot.") > score("Not an idiot.") > 0
     assert score("I will hurt you") > 0.5 > score("It will hurt") == score("You. Word") == score("") == 0
     assert score("how stupidly done") > 0.5
+    assert score("He is not an idiot. " * 10) == score("He is not an idiot.") < 0.5
 
 
 def test_toxicity_on_documents_held_out_of_fitting(spark, sf001, docs, nothing):
