@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablecairn.functions.text import blocked_word, clean_sql
+from tablecairn.functions.text import blocked_word, clean_sql, question_key
+from tablecairn.operators.agreement import CELLS, comparable_rows, differing_results
 from tablecairn.operators.query import FAILED, OK, REFUSED, QueryRunner
 from tablecairn.operators.sinks import json_rows
 from tablecairn.operators import questions as q
@@ -85,6 +86,38 @@ def answer_rows(spark: SparkSession, out_dir: str, request_id: int) -> DataFrame
     return spark.read.parquet(f"{out_dir}/results/statement_id={answer.statement_id}").orderBy("row_pos")
 
 
+def answer_agreement(spark: SparkSession, base_dir: str, out_dir: str | None = None, source_id: int = WAREHOUSE_SOURCE_ID) -> DataFrame:
+    """Whether all SQL that was generated for a question, and runs, gives the same result.
+
+    Where it does not, some of the answers are wrong, and no reference answer is
+    needed to see it. Each distinct statement runs once and is compared with one
+    other of its question.
+    """
+    out = out_dir or run_folder(spark, "agreement")
+    asked = q.answerable(read_table(spark, base_dir, "question_requests").filter(F.col("source_id") == source_id)).select(
+        "request_id", question_key("question").alias("question_key"))
+    proposed = (q.cleaned_statements(read_table(spark, base_dir, "model_replies")).filter(blocked_word("sql").isNull())
+                .join(asked, "request_id"))
+    runner = QueryRunner(spark, read_shared(spark, base_dir, SHARED_TABLES))
+    store = StatementStore(runner, out, rows_of=comparable_rows)
+    ran = store.outcomes(proposed).filter(F.col("run_status") == OK)
+    answers = stored(proposed.join(ran, "sql").select("question_key", "request_id", "sql", "statement_id", "row_count"), f"{out}/answers")
+    by_question = answers.groupBy("question_key").agg(
+        F.count_distinct("request_id").alias("n_requests"), F.count_distinct("sql").alias("n_statements"),
+        F.count_distinct("row_count").alias("n_row_counts"), F.min("statement_id").alias("first"))
+    compared = stored(answers.join(by_question.filter("n_row_counts = 1"), "question_key").filter("row_count > 0 AND statement_id <> first")
+                      .select("question_key", "first", F.col("statement_id").alias("other")).distinct(), f"{out}/compared")
+    if compared.isEmpty():
+        differing = compared.select("question_key")
+    else:
+        rows = spark.read.schema(f"cells {CELLS}, statement_id string").parquet(f"{out}/results")
+        differing = compared.join(differing_results(compared.select("first", "other").distinct(), rows, f"{out}/left_over"),
+                                  ["first", "other"]).select("question_key").distinct()
+    return by_question.join(differing.withColumn("differs", F.lit(True)), "question_key", "left").select(
+        "question_key", "n_requests", "n_statements", "n_row_counts",
+        (F.col("differs").isNull() & (F.col("n_row_counts") == 1)).alias("agree"))
+
+
 def json_results(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order rows as JSON lines (price as an exact decimal), written and read back."""
     orders = read_table(spark, base_dir, "orders").withColumn(
