@@ -20,12 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablecairn.llm.word_hashes import column_slices
+from tablecairn.llm.word_hashes import column_slices, text_hashes
 
 #: Memory, in bytes, for the chunks that one Python worker remembers; beyond that it starts afresh.
-REMEMBERED_BYTES = 120_000_000
-#: What Python needs for a chunk besides its characters and ids: two objects and their place in the dictionary.
-_ENTRY_BYTES = 180
+REMEMBERED_BYTES = 64_000_000
 #: Text encoded at a time, in bytes. The more, the fewer distinct chunks are looked up for each.
 SLICE_BYTES = 4_000_000
 #: Text held as Python strings at a time, in bytes.
@@ -52,17 +50,22 @@ def _no_cycle_search() -> Iterator[None]:
             gc.enable()
 
 
-class ChunkCache(dict):
-    """Chunk of text to the bytes of its ids (little-endian, unsigned 32-bit).
+class ChunkCache:
+    """Remembers the ids of chunks of text, found by a 64-bit hash of the chunk.
 
-    ``encode`` turns a list of distinct chunks into such bytes. With
+    All ids lie in one array, so a chunk takes about 40 bytes. ``encode`` turns a list of distinct chunks into the bytes of their ids (little-endian, unsigned 32-bit). With
     ``keeps_blank`` a chunk starts with the blank before it, as byte-level
     encoders need; otherwise white space carries no token and is dropped.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], keeps_blank: bool):
-        super().__init__()
-        self.encode, self.keeps_blank, self.bytes = encode, keeps_blank, 0
+        self.encode, self.keeps_blank = encode, keeps_blank
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no chunks: sorted hashes, where their ids start and how many they are, and all ids."""
+        self.keys, self.starts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.sizes, self.content = np.empty(0, np.int32), np.empty(0, np.uint32)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The chunks of all texts, each with the blank before it, and the number of chunks before each text's end."""
@@ -81,38 +84,60 @@ class ChunkCache(dict):
         chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(content_bytes))), content)
         return chunks, np.searchsorted(starts, bounds)
 
-    def _learn(self, unknown: list[str]) -> None:
+    def _add(self, keys: np.ndarray, sizes: np.ndarray, content: np.ndarray) -> None:
+        """Remember new chunks, whose ids follow each other in ``content``."""
+        keys, first = np.unique(keys, return_index=True)
+        starts = len(self.content) + np.cumsum(sizes, dtype=np.int64) - sizes
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.starts = np.insert(self.keys, at, keys), np.insert(self.starts, at, starts[first])
+        self.sizes, self.content = np.insert(self.sizes, at, sizes[first]), np.append(self.content, content)
+
+    def _is_new(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return at == len(self.keys) if not len(self.keys) else self.keys[np.minimum(at, len(self.keys) - 1)] != keys
+
+    def _joined(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known chunks end to end, and how many come before each chunk's end."""
+        at = np.searchsorted(self.keys, keys)
+        sizes = self.sizes[at]
+        ends = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        return self.content[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], sizes)], ends
+
+    def _learn(self, keys: np.ndarray, unknown: list[str]) -> None:
         """Encode chunks. A word before closing marks is encoded, and found again, without them."""
-        cut, whole = [], set()
-        for chunk in unknown:
+        cut, whole = [], {}
+        for place, chunk in enumerate(unknown):
             word = chunk.rstrip(_TAIL)
             if len(word) < len(chunk) and word[-1:].isalnum():
-                cut.append((chunk, word))
-                whole.update((word, chunk[len(word):]))
+                cut.append(place)
+                whole[word] = whole[chunk[len(word):]] = None
             else:
-                whole.add(chunk)
-        fresh = [chunk for chunk in whole if chunk not in self]
-        self.update(zip(fresh, self.encode(fresh)))
-        for chunk, word in cut:
-            self[chunk] = self[word] + self[chunk[len(word):]]
-        for learned in (fresh, unknown):
-            self.bytes += _ENTRY_BYTES * len(learned) + 2 * sum(map(len, learned))
+                whole[chunk] = None
+        parts = pa.array(whole, pa.large_string())
+        part_keys = text_hashes(parts)
+        fresh = np.flatnonzero(self._is_new(part_keys))
+        encoded = list(self.encode(parts.take(pa.array(fresh)).to_pylist()))
+        self._add(part_keys[fresh], np.array([len(ids) // 4 for ids in encoded], np.int32), np.frombuffer(b"".join(encoded), np.uint32))
+        if cut:
+            halves = [half for place in cut for chunk in (unknown[place],)
+                      for half in (chunk.rstrip(_TAIL), chunk[len(chunk.rstrip(_TAIL)):])]
+            content, ends = self._joined(text_hashes(pa.array(halves, pa.large_string())))
+            self._add(keys[cut], np.diff(ends[::2]).astype(np.int32), content)
 
     @_no_cycle_search()
     def ids(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text of a string column; a null or empty text has none."""
-        if self.bytes > REMEMBERED_BYTES:
-            self.clear()
-            self.bytes = 0
+        if 20 * len(self.keys) + self.content.nbytes > REMEMBERED_BYTES:
+            self._forget()
         chunks, bounds = self._cut(texts)
         coded = chunks.dictionary_encode()
-        distinct = (coded.dictionary if self.keeps_blank else pc.utf8_trim(coded.dictionary, " \n")).to_pylist()
-        found = list(map(self.get, distinct))
-        self._learn([chunk for chunk, known in zip(distinct, found) if known is None])
-        found = [self[chunk] if known is None else known for chunk, known in zip(distinct, found)]
-        ids = pa.array(found, pa.large_binary()).take(coded.indices)
-        content = (ids.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
-        bounds = np.frombuffer(ids.buffers()[1], np.int64)[bounds].tolist()
+        distinct = coded.dictionary if self.keeps_blank else pc.utf8_trim(coded.dictionary, " \n")
+        keys = text_hashes(distinct)
+        unknown = np.flatnonzero(self._is_new(keys))
+        if len(unknown):
+            self._learn(keys[unknown], distinct.take(pa.array(unknown)).to_pylist())
+        content, ends = self._joined(keys[coded.indices.to_numpy()])
+        content, bounds = content.tobytes(), (4 * ends[bounds]).tolist()
         return [content[start:stop] for start, stop in zip(bounds, bounds[1:])]
 
 

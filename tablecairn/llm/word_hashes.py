@@ -56,6 +56,30 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 _POWERS = powers(2 * _BLOCK)
 
 
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the rising, separate stretches of bytes."""
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(stops, begin + _BLOCK, "right")))
+        end = stops[last - 1]
+        up, down = _POWERS if end - begin < 2 * _BLOCK else powers(end - begin + 1)
+        sums = np.zeros(end - begin + 1, np.uint64)
+        np.cumsum(codes[data[begin:end]] * up[:end - begin], out=sums[1:])
+        hashes[first:last] = ((sums[stops[first:last] - begin] - sums[starts[first:last] - begin])
+                              * down[starts[first:last] - begin])
+        first = last
+    return mix(hashes)
+
+
+def text_hashes(column: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole text of a large string column without nulls."""
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return _stretch_hashes(data, offsets[:-1] - offsets[0], offsets[1:] - offsets[0], _EXACT_CODES)
+
+
 def word_hashes(column: pa.Array, any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of a string column, and where each text's words begin.
 
@@ -75,19 +99,7 @@ def word_hashes(column: pa.Array, any_case: bool = True) -> tuple[np.ndarray, np
     breaks[1:-1] |= ~inside[:-1] | ~inside[1:]
     starts = np.flatnonzero(inside & breaks[:-1])
     stops = np.flatnonzero(inside & breaks[1:]) + 1
-    hashes = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):
-        begin = starts[first]
-        last = max(first + 1, int(np.searchsorted(stops, begin + _BLOCK, "right")))
-        end = stops[last - 1]
-        up, down = _POWERS if end - begin < 2 * _BLOCK else powers(end - begin + 1)
-        sums = np.zeros(end - begin + 1, np.uint64)
-        np.cumsum(codes[data[begin:end]] * up[:end - begin], out=sums[1:])
-        hashes[first:last] = ((sums[stops[first:last] - begin] - sums[starts[first:last] - begin])
-                              * down[starts[first:last] - begin])
-        first = last
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return _stretch_hashes(data, starts, stops, codes), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
