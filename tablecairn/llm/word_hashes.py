@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,10 +20,20 @@ _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1_000_000
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system. Python workers live on between stages, and several may wait beside those at work."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def column_slices(column: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of a string column, each with the row it starts at, of about ``limit`` bytes.
 
-    No text is cut: one that is longer is a part of its own.
+    No text is cut: one that is longer is a part of its own. What a part took in memory is returned after it.
     """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
@@ -30,6 +41,7 @@ def column_slices(column: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[tuple
         done = sizes[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(sizes, done + limit, "right")))
         yield start, column.slice(start, stop - start)
+        return_memory()
         start = stop
 
 
