@@ -34,9 +34,9 @@ from tablecairn.session import run_folder
 _CELL_BITS = 20
 _SLICES = 16
 #: So many documents that share a change are compared with all others that do. More get a new hub.
-_FEW = 8
+_FEW = 32
 #: Rounds of new hubs. Documents that still link to none after these are compared directly, however many they are.
-_ROUNDS = 6
+_ROUNDS = 4
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -140,8 +140,6 @@ def hub_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int,
     for number in range(_ROUNDS + 1):
         compared = stored(_compared(pairs, texts, words), f"compared/{number}").withColumn(
             "linked", _similar(F.col("hub_size") - F.col("removed"), F.col("hub_size") + F.col("added"), percent))
-        links.append(compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc").alias("b")))
-
         # If x does not link to the hub but links to y, it shares more than this many of y's changes.
         needed = F.floor((100 * F.col("removed") + percent * F.col("added")) / (100 + percent)) + 1
         # Changes differ between x and y just where their sets do, and a set that links to another differs in at most so many shingles.
@@ -157,7 +155,8 @@ def hub_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int,
             F.col("many") > (_FEW if number < _ROUNDS else 2 ** 62)), f"crowded/{number}")
         beyond = (far.join(crowded, ["hub", "change"], "left_anti").join(near, ["hub", "change"]).filter("x <> y")
                   .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("hub").alias("hub")))
-        links.append(_linked_beyond(beyond, compared, percent))
+        to_hub = compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc").alias("b"))
+        links.append(stored(to_hub.unionByName(_linked_beyond(beyond, compared, percent)), f"links/{number}"))
         if crowded.isEmpty():
             break
         members = far.withColumnRenamed("x", "doc").unionByName(near.withColumnRenamed("y", "doc"))
