@@ -117,6 +117,8 @@ def approx_column_distinct(frames: dict[str, DataFrame], lg_k: int = HLL_LG_K) -
 
 #: Rows in which repeated values are looked for before the whole table is searched.
 PROBED_ROWS = 10_000
+#: Then they are looked for among one in so many values of a column, with all rows that hold them.
+PROBED_VALUES = 64
 
 
 def _with_repeats(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
@@ -133,16 +135,39 @@ def _with_repeats(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tupl
     return {names for i, names in enumerate(column_sets) if row[f"n_{i}"] > row[f"d_{i}"]}
 
 
+def _with_repeats_of_some_values(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """The column sets in which two rows agree, among rows that hold one of a few values in the set's first column.
+
+    Rows that agree hold the same value there, so a part of the values shows that part of the repeats.
+    """
+    names = sorted({name for names in column_sets for name in names})
+    hashed = df.select(*[F.when(df[f"`{name}`"].isNotNull(), F.xxhash64(df[f"`{name}`"])).alias(f"a{i}") for i, name in enumerate(names)],
+                       *[F.xxhash64(F.lit(1), df[f"`{name}`"]).alias(f"b{i}") for i, name in enumerate(names)])
+    entries = []
+    for number, columns in enumerate(column_sets):
+        places = [names.index(name) for name in columns]
+        present = reduce(Column.__and__, [F.col(f"a{i}").isNotNull() for i in places])
+        entries.append(F.when((F.pmod(f"a{places[0]}", F.lit(PROBED_VALUES)) == 0) & present, F.struct(
+            F.lit(number).alias("number"), F.xxhash64(*[f"a{i}" for i in places]).alias("a"),
+            F.xxhash64(*[f"b{i}" for i in places]).alias("b"))))
+    found = (hashed.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("entry")).select("entry.*")
+             .groupBy("number", "a", "b").count().filter("count > 1").select("number").distinct())
+    return {column_sets[r.number] for r in found.collect()}
+
+
 def repeated_column_sets(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
     """The column sets that do not identify rows: two rows without nulls agree in all their columns.
 
     Equal values in any few rows prove that, so most sets are settled on
-    ``PROBED_ROWS`` rows. Only those left are counted over the whole table.
+    ``PROBED_ROWS`` rows, and most others on the rows of a few values. Only
+    those left are counted over the whole table.
     Texts are compared by their SHA-256, which keeps long ones out of the shuffle.
     """
     found = _with_repeats(df.limit(PROBED_ROWS), column_sets) if column_sets else set()
-    left = [names for names in column_sets if names not in found]
-    return found | (_with_repeats(df, left) if left else set())
+    for search in (_with_repeats_of_some_values, _with_repeats):
+        left = [names for names in column_sets if names not in found]
+        found |= search(df, left) if left else set()
+    return found
 
 
 def column_uniqueness(spark: SparkSession, frames: dict[str, DataFrame],
@@ -171,15 +196,18 @@ def column_uniqueness(spark: SparkSession, frames: dict[str, DataFrame],
 
 def composite_keys(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """Pairs of columns without nulls that identify the rows of a table where neither column does alone."""
-    rows = []
-    for name, df in frames.items():
+    def of_table(item: tuple[str, DataFrame]) -> list[tuple]:
+        name, df = item
         names = sorted(f.name for f in df.schema.fields if is_scalar(f.dataType))
         stats = _stats(name, df, names, {"n_present": F.count}).collect() if names else []
         whole = [(r.column_name,) for r in stats if r.n_present == r.n_rows]
         alone = sorted(column for column, in repeated_column_sets(df, whole))
         pairs = list(combinations(alone, 2))
         repeated = repeated_column_sets(df, pairs)
-        rows += [(name, *pair, stats[0].n_rows) for pair in pairs if pair not in repeated]
+        return [(name, *pair, stats[0].n_rows) for pair in pairs if pair not in repeated]
+
+    with ThreadPoolExecutor(8) as pool:
+        rows = [row for part in pool.map(of_table, frames.items()) for row in part]
     return spark.createDataFrame(rows, "table_name string, column_1 string, column_2 string, n_rows bigint")
 
 
