@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tablecairn.operators import analysis as an
 from tablecairn.operators import catalog as cat
 from tablecairn.operators import roles
+from tablecairn.operators.prompt_parts import prompt_parts
 from tablecairn.session import run_folder
 from tablecairn.sources.tables import read_table
 
@@ -19,6 +20,11 @@ def extract_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.extract_analysis(_t(spark, base_dir, "analysis_replies"))
 
 
+def analysis_prompt_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which prompt of its source shows each table to the model that analyses schemas."""
+    return prompt_parts(_t(spark, base_dir, "raw_catalog_columns"), _t(spark, base_dir, "raw_catalog_constraints"))
+
+
 def analysis_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.analysis_consistency(_t(spark, base_dir, "analysis_replies"), _t(spark, base_dir, "raw_catalog_columns"))
 
