@@ -81,6 +81,11 @@ def _read(spark: SparkSession, conn: Connection, table: str, **options) -> DataF
     return reader.load()
 
 
+def read_query(spark: SparkSession, url: str, query: str) -> DataFrame:
+    """The result of a query that the database runs."""
+    return _read(spark, connection(url), f"({query}) result")
+
+
 def read_db_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                   num_partitions: int = 1, fetch_size: int = 10_000) -> DataFrame:
     """Read one table; with ``partition_column`` (numeric, date or timestamp)
