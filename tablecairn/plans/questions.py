@@ -9,6 +9,7 @@ from tablecairn.operators import monitoring as mon
 from tablecairn.operators import questions as q
 from tablecairn.operators.context import schema_contexts
 from tablecairn.operators.prompts import generation_prompts as build_prompts
+from tablecairn.operators.schema_history import schema_changes
 from tablecairn.session import run_folder
 from tablecairn.sources.tables import read_table
 
@@ -146,3 +147,9 @@ def answer_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 def sql_table_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many requests' SQL names each table, to see tables that the model invents and tables that no question needs."""
     return mon.table_usage(_t(spark, base_dir, "model_replies"), _t(spark, base_dir, "raw_catalog_columns"))
+
+
+def answer_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions that used to be answered and now fail, and whether a schema change came in between."""
+    return mon.answer_regressions(routes(spark, base_dir), outcomes(spark, base_dir),
+                                  schema_changes(_t(spark, base_dir, "raw_catalog_captures")))
