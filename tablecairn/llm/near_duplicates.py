@@ -6,11 +6,12 @@ common order, rare ones first, so only those prefixes are joined.
 
 A passage or page with many near copies would still give a number of pairs that
 grows with the square of the copies. Therefore each document is first compared
-with one hub among those that share a prefix shingle. Two documents whose
-changes against the hub have nothing in common are at most as similar to each
-other as each is to the hub. So beyond the hub's own links only documents that
-share enough changes need comparing, and changes are joined by the same prefix
-rule. Where many documents that do not link to the hub share a change, as copies
+with one hub among those that share a prefix shingle, the most typical of them.
+Two documents whose changes against the hub have nothing in common are at most as
+similar to each other as each is to the hub. So beyond the hub's own links only
+documents that share enough changes need comparing, and changes are joined by the
+same prefix rule, rare ones first again: what most copies change says more about
+the hub than about them. Where many documents that do not link to the hub share a change, as copies
 of a newer version do, they get a new hub among themselves, round by round. Groups
 come out exactly as if all pairs had been compared.
 """
@@ -33,7 +34,7 @@ from tablecairn.session import run_folder
 #: Cells of the frequency table, in powers of two. Shingles that share a cell share their rank.
 _CELL_BITS = 20
 _SLICES = 16
-#: So many documents that share a change are compared with all others that do. More get a new hub.
+#: If no more documents than this share a change, on one of the two sides compared, all that share it are compared. Others get a new hub.
 _FEW = 32
 #: Rounds of new hubs. Documents that still link to none after these are compared directly, however many they are.
 _ROUNDS = 4
@@ -80,33 +81,45 @@ def _least_shared(size):
 
 
 def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, content`` (a digest of the set) and ``prefix`` (its rarest shingles) of every row."""
-    frequencies = shingle_frequencies(docs, words)
-    ranks = np.unique(frequencies, return_inverse=True)[1].astype(np.int32)
+    """``doc_id, n_shingles, content`` (a digest of the set), ``prefix`` (its rarest shingles) and ``oddity`` of every row.
+
+    The more of a document's shingles are rare, the greater its oddity. Among copies of a page it is least for those with the fewest edits.
+    """
+    frequencies = shingle_frequencies(docs, words).astype(np.int32)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, texts, doc_ids in ((first, texts, batch.column("doc_id")) for batch in batches
                                       for first, texts in column_slices(batch.column("text"))):
             sets = shingle_sets(texts, words)
-            prefixes = []
+            prefixes, oddities = [], []
             for found in sets:
+                counts = frequencies[_cells(found)]
                 size = len(found) - -(-percent * len(found) // 100) + _least_shared(len(found))
-                order = np.argsort(ranks[_cells(found)], kind="stable")[:size]
-                prefixes.append(found[order].view(np.int64))
+                prefixes.append(found[np.argsort(counts, kind="stable")[:size]].view(np.int64))
+                oddities.append(float(np.mean(1 / counts)) if len(found) else 0.0)
             yield pa.RecordBatch.from_arrays(
                 [doc_ids.slice(first, len(sets)), pa.array([len(found) for found in sets], pa.int64()),
                  pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "content", "prefix"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(oddities, pa.float64())],
+                ["doc_id", "n_shingles", "content", "prefix", "oddity"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        shingle, "doc_id bigint, n_shingles bigint, content binary, prefix array<bigint>")
+        shingle, "doc_id bigint, n_shingles bigint, content binary, prefix array<bigint>, oddity double")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """What each document of ``(hub, doc)`` changes against its hub.
+def _rare_first(hub: np.ndarray, new: np.ndarray, gone: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """Added shingles and, with all bits turned, removed ones, in an order that depends on the hub alone.
 
-    ``changes`` holds the added shingles and, with all bits turned, the removed ones.
+    First come those that few of the hub's copies are likely to share: additions
+    that few documents hold, and removals of what most copies of the hub still hold.
     """
+    copies = np.median(frequencies[_cells(hub)]) if len(hub) else 0
+    sharing = np.concatenate([frequencies[_cells(new)], np.maximum(copies - frequencies[_cells(gone)], 1)])
+    return np.concatenate([new, ~gone])[np.argsort(sharing, kind="stable")]
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, frequencies: np.ndarray) -> DataFrame:
+    """What each document of ``(hub, doc)`` changes against its hub, see ``_rare_first``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in column_slices(batch.column("text")):
@@ -115,7 +128,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
                 for hub, doc in zip(shingle_sets(part.column("hub_text"), words), shingle_sets(part.column("text"), words)):
                     new, gone = np.setdiff1d(doc, hub, True), np.setdiff1d(hub, doc, True)
                     sizes.append(len(hub)), added.append(len(new)), removed.append(len(gone))
-                    changes.append(np.concatenate([new, ~gone]).view(np.int64))
+                    changes.append(_rare_first(hub, new, gone, frequencies).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:2], *[pa.array(x, pa.int64()) for x in (sizes, added, removed)],
                      pa.array(changes, pa.list_(pa.int64()))], ["hub", "doc", "hub_size", "added", "removed", "changes"])
@@ -136,32 +149,46 @@ def hub_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int,
 
     ``stored`` writes a table under a name and reads it back.
     """
-    links = []
+    links, frequencies = [], shingle_frequencies(texts, words).astype(np.int32)
+    # Documents that all linked to an earlier hub are settled: they need comparing with others, but not among themselves.
+    pairs = pairs.withColumn("settled", F.lit(False))
     for number in range(_ROUNDS + 1):
-        compared = stored(_compared(pairs, texts, words), f"compared/{number}").withColumn(
-            "linked", _similar(F.col("hub_size") - F.col("removed"), F.col("hub_size") + F.col("added"), percent))
+        compared = stored(_compared(pairs, texts, words, frequencies), f"compared/{number}").withColumn(
+            "linked", _similar(F.col("hub_size") - F.col("removed"), F.col("hub_size") + F.col("added"), percent)).withColumn(
+            "n_changes", F.size("changes")).join(pairs, ["hub", "doc"]).withColumn("is_far", ~F.col("linked") & ~F.col("settled"))
         # If x does not link to the hub but links to y, it shares more than this many of y's changes.
         needed = F.floor((100 * F.col("removed") + percent * F.col("added")) / (100 + percent)) + 1
         # Changes differ between x and y just where their sets do, and a set that links to another differs in at most so many shingles.
         differing = F.floor((F.col("hub_size") - F.col("removed") + F.col("added")) * (100 - percent) / percent)
+        # Of these, at most half are changes of y alone if y has no more changes than x.
+        alone = F.when(F.col("is_far"), F.floor(differing / 2)).otherwise(F.col("n_changes"))
 
         def first_changes(length: Column) -> Column:
-            return F.explode(F.slice("changes", F.lit(1), F.least(differing + 1, length).cast("int"))).alias("change")
+            return F.explode(F.slice("changes", F.lit(1), F.greatest(F.lit(0), length).cast("int"))).alias("change")
 
         # All changes against one hub are in one order, so the first ones of x and y have one in common.
-        far = compared.filter("NOT linked").select("hub", F.col("doc").alias("x"), first_changes(F.size("changes")))
-        near = compared.select("hub", F.col("doc").alias("y"), first_changes(F.greatest(F.lit(0), F.size("changes") - needed + 1)))
-        crowded = stored(far.groupBy("hub", "change").agg(F.count("*").alias("many"), F.min("x").alias("new_hub")).filter(
-            F.col("many") > (_FEW if number < _ROUNDS else 2 ** 62)), f"crowded/{number}")
-        beyond = (far.join(crowded, ["hub", "change"], "left_anti").join(near, ["hub", "change"]).filter("x <> y")
+        far = compared.filter("is_far").select("hub", F.col("doc").alias("x"), F.col("n_changes").alias("n_x"),
+                                                   first_changes(differing + 1))
+        near = compared.select("hub", F.col("doc").alias("y"), F.when(F.col("is_far"), F.col("n_changes")).alias("n_y"),
+                               first_changes(F.least(differing + 1, alone + 1, F.col("n_changes") - needed + 1)))
+        # A change makes few pairs if either side has few. Those of a crowded one get as hub the document with the fewest changes.
+        sides = far.select("hub", "change", F.struct("n_x", "x").alias("x")).unionByName(near.select("hub", "change"), True)
+        crowded = stored(sides.groupBy("hub", "change").agg(F.count("x").alias("n_far"), F.count("*").alias("n_both"),
+                                                            F.min("x").alias("least"))
+                         .filter(F.least("n_far", F.col("n_both") - F.col("n_far")) > (_FEW if number < _ROUNDS else 2 ** 62))
+                         .select("hub", "change", F.col("least.x").alias("new_hub")), f"crowded/{number}")
+        # Two that are both far from the hub meet once, the one with fewer changes as y.
+        once = F.col("n_y").isNull() | (F.struct("n_y", "y") < F.struct("n_x", "x"))
+        beyond = (far.join(crowded, ["hub", "change"], "left_anti").join(near, ["hub", "change"]).filter(once)
                   .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("hub").alias("hub")))
         to_hub = compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc").alias("b"))
         links.append(stored(to_hub.unionByName(_linked_beyond(beyond, compared, percent)), f"links/{number}"))
         if crowded.isEmpty():
             break
-        members = far.withColumnRenamed("x", "doc").unionByName(near.withColumnRenamed("y", "doc"))
-        pairs = stored(members.join(crowded, ["hub", "change"]).filter("doc <> new_hub")
-                       .select(F.col("new_hub").alias("hub"), "doc").distinct(), f"pairs/{number}")
+        members = far.select("hub", "change", F.col("x").alias("doc"), F.lit(False).alias("settled")).unionByName(
+            near.select("hub", "change", F.col("y").alias("doc"), F.col("n_y").isNull().alias("settled")))
+        pairs = stored(members.join(crowded, ["hub", "change"]).filter("doc <> new_hub").groupBy(F.col("new_hub").alias("hub"), "doc")
+                       .agg(F.min("settled").alias("settled")), f"pairs/{number}")
     return reduce(DataFrame.unionByName, links)
 
 
@@ -198,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Equal sets are one from here on, however many copies there are.
     classes = some.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     prefixes = (some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                .select("doc_id", "n_shingles", F.explode("prefix").alias("shingle")))
+                .select("doc_id", "n_shingles", "oddity", F.explode("prefix").alias("shingle")))
     repeated = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     shared = stored(prefixes.join(repeated.select("shingle"), "shingle"), "shared")
     smaller = F.ceil(F.col("n_shingles") * percent / 100)
@@ -206,9 +233,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # Sets that link differ in size by less than one step, so they meet in the step of one of them or the next.
     step = F.floor(F.log("n_shingles") / (math.log(100 / min(percent, 99)) * 1.000001))
     sized = (shared.join(likely.select("doc_id"), "doc_id", "left_semi")
-             .select("shingle", "doc_id", F.explode(F.array(step, step + 1)).alias("size")))
-    hubs = sized.groupBy("shingle", "size").agg(F.min("doc_id").alias("hub"))
-    pairs = stored(sized.join(hubs, ["shingle", "size"]).filter("hub < doc_id")
+             .select("shingle", "doc_id", "oddity", F.explode(F.array(step, step + 1)).alias("size")))
+    hubs = sized.groupBy("shingle", "size").agg(F.min(F.struct("oddity", "doc_id")).alias("least")).select(
+        "shingle", "size", F.col("least.doc_id").alias("hub"))
+    pairs = stored(sized.join(hubs, ["shingle", "size"]).filter("hub <> doc_id")
                    .select("hub", F.col("doc_id").alias("doc")).distinct(), "first_pairs")
 
     involved = pairs.select(F.explode(F.array("hub", "doc")).alias("doc_id")).distinct()

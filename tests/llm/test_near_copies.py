@@ -16,3 +16,24 @@ def test_copies_of_a_newer_version_do_not_all_meet(spark):
     assert 799 <= len(links) < 8000 and all(0 not in link for link in links)
     groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, words=3, percent=90).collect()}
     assert groups == {0: 0} | dict.fromkeys(range(1, 801), 1)
+
+
+def test_copies_with_edits_of_their_own_are_compared_once(spark):
+    #: Made-up page of which every copy, the one that all are compared with too, changes eight words in places of its own.
+    def copy(n: int) -> str:
+        words = [f"w{at}" for at in range(150)]
+        for edit in range(8):
+            words[(17 * edit + 7 * n) % 150] = f"own{n}x{edit}"
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(n, copy(n)) for n in range(300)], "doc_id bigint, text string").repartition(4)
+    folder, rows = run_folder(spark, "test_copies"), {}
+
+    def count(frame, name):
+        written = stored(frame, f"{folder}/{name}")
+        rows[name] = written.count()
+        return written
+
+    pairs = docs.filter("doc_id > 0").selectExpr("0L AS hub", "doc_id AS doc")
+    assert hub_links(pairs, docs, 5, 80, count).isEmpty()
+    assert sum(n for name, n in rows.items() if name.startswith("compared")) == 299
