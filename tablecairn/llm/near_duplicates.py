@@ -7,13 +7,11 @@ common order, rare ones first, so only those prefixes are joined.
 A passage or page with many near copies would still give a number of pairs that
 grows with the square of the copies. Therefore each document is first compared
 with one hub among those that share a prefix shingle, the most typical of them.
-Two documents whose changes against the hub have nothing in common are at most as
-similar to each other as each is to the hub. So beyond the hub's own links only
-documents that share enough changes need comparing, and changes are joined by the
-same prefix rule, rare ones first again: what most copies change says more about
-the hub than about them. Where many documents that do not link to the hub share a change, as copies
-of a newer version do, they get a new hub among themselves, round by round. Groups
-come out exactly as if all pairs had been compared.
+Documents that link to the hub are connected through it. Only the others are
+compared with all that share the hub, and not text by text: what two documents
+change against the hub tells how similar they are, so the changes are counted for
+whole families in a product of matrices, of which only links between documents not
+connected yet come out. Groups come out exactly as if all pairs had been compared.
 """
 
 from __future__ import annotations
@@ -21,11 +19,10 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tablecairn.llm.word_hashes import column_slices, shingle_sets
 from tablecairn.operators.graph import smallest_reachable
@@ -34,10 +31,10 @@ from tablecairn.session import run_folder
 #: Cells of the frequency table, in powers of two. Shingles that share a cell share their rank.
 _CELL_BITS = 20
 _SLICES = 16
-#: If no more documents than this share a change, on one of the two sides compared, all that share it are compared. Others get a new hub.
-_FEW = 32
-#: Rounds of new hubs. Documents that still link to none after these are compared directly, however many they are.
-_ROUNDS = 4
+#: Documents compared at a time and what they may change in all. Larger families are dealt into parts, of which every two meet.
+_PART_DOCS, _PART_CHANGES = 4096, 1 << 20
+#: Size of the matrices that count shared changes.
+_ROWS, _COLUMNS = 512, 1024
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -107,39 +104,33 @@ def _shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
         shingle, "doc_id bigint, n_shingles bigint, content binary, prefix array<bigint>, oddity double")
 
 
-def _rare_first(hub: np.ndarray, new: np.ndarray, gone: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """Added shingles and, with all bits turned, removed ones, in an order that depends on the hub alone.
+def _compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """What each document of ``(hub, doc)`` changes against its hub: added shingles and, with all bits turned, removed ones.
 
-    First come those that few of the hub's copies are likely to share: additions
-    that few documents hold, and removals of what most copies of the hub still hold.
+    Where no other document has the hub, only their numbers are needed.
     """
-    copies = np.median(frequencies[_cells(hub)]) if len(hub) else 0
-    sharing = np.concatenate([frequencies[_cells(new)], np.maximum(copies - frequencies[_cells(gone)], 1)])
-    return np.concatenate([new, ~gone])[np.argsort(sharing, kind="stable")]
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, words: int, frequencies: np.ndarray) -> DataFrame:
-    """What each document of ``(hub, doc)`` changes against its hub, see ``_rare_first``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in column_slices(batch.column("text")):
                 part = batch.slice(start, len(texts))
                 sizes, added, removed, changes = [], [], [], []
-                for hub, doc in zip(shingle_sets(part.column("hub_text"), words), shingle_sets(part.column("text"), words)):
+                for hub, doc, is_only in zip(shingle_sets(part.column("hub_text"), words), shingle_sets(part.column("text"), words),
+                                             part.column("is_only").to_pylist()):
                     new, gone = np.setdiff1d(doc, hub, True), np.setdiff1d(hub, doc, True)
                     sizes.append(len(hub)), added.append(len(new)), removed.append(len(gone))
-                    changes.append(_rare_first(hub, new, gone, frequencies).view(np.int64))
+                    changes.append(np.concatenate([new, ~gone]).view(np.int64)[:0 if is_only else None])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:2], *[pa.array(x, pa.int64()) for x in (sizes, added, removed)],
                      pa.array(changes, pa.list_(pa.int64()))], ["hub", "doc", "hub_size", "added", "removed", "changes"])
 
-    both = (pairs.join(texts.withColumnRenamed("doc_id", "doc"), "doc")
+    only = pairs.groupBy("hub").agg((F.count("*") == 1).alias("is_only"))
+    both = (pairs.join(only, "hub").join(texts.withColumnRenamed("doc_id", "doc"), "doc")
             .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
-    return both.select("hub", "doc", "hub_text", "text").mapInArrow(
+    return both.select("hub", "doc", "hub_text", "text", "is_only").mapInArrow(
         compare, "hub bigint, doc bigint, hub_size bigint, added bigint, removed bigint, changes array<bigint>")
 
 
-def _similar(common: Column, union: Column, percent: int) -> Column:
+def _similar(common, union, percent: int):
     return 100 * common >= percent * union
 
 
@@ -149,58 +140,60 @@ def hub_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int,
 
     ``stored`` writes a table under a name and reads it back.
     """
-    links, frequencies = [], shingle_frequencies(texts, words).astype(np.int32)
-    # Documents that all linked to an earlier hub are settled: they need comparing with others, but not among themselves.
-    pairs = pairs.withColumn("settled", F.lit(False))
-    for number in range(_ROUNDS + 1):
-        compared = stored(_compared(pairs, texts, words, frequencies), f"compared/{number}").withColumn(
-            "linked", _similar(F.col("hub_size") - F.col("removed"), F.col("hub_size") + F.col("added"), percent)).withColumn(
-            "n_changes", F.size("changes")).join(pairs, ["hub", "doc"]).withColumn("is_far", ~F.col("linked") & ~F.col("settled"))
-        # If x does not link to the hub but links to y, it shares more than this many of y's changes.
-        needed = F.floor((100 * F.col("removed") + percent * F.col("added")) / (100 + percent)) + 1
-        # Changes differ between x and y just where their sets do, and a set that links to another differs in at most so many shingles.
-        differing = F.floor((F.col("hub_size") - F.col("removed") + F.col("added")) * (100 - percent) / percent)
-        # Of these, at most half are changes of y alone if y has no more changes than x.
-        alone = F.when(F.col("is_far"), F.floor(differing / 2)).otherwise(F.col("n_changes"))
-
-        def first_changes(length: Column) -> Column:
-            return F.explode(F.slice("changes", F.lit(1), F.greatest(F.lit(0), length).cast("int"))).alias("change")
-
-        # All changes against one hub are in one order, so the first ones of x and y have one in common.
-        far = compared.filter("is_far").select("hub", F.col("doc").alias("x"), F.col("n_changes").alias("n_x"),
-                                                   first_changes(differing + 1))
-        near = compared.select("hub", F.col("doc").alias("y"), F.when(F.col("is_far"), F.col("n_changes")).alias("n_y"),
-                               first_changes(F.least(differing + 1, alone + 1, F.col("n_changes") - needed + 1)))
-        # A change makes few pairs if either side has few. Those of a crowded one get as hub the document with the fewest changes.
-        sides = far.select("hub", "change", F.struct("n_x", "x").alias("x")).unionByName(near.select("hub", "change"), True)
-        crowded = stored(sides.groupBy("hub", "change").agg(F.count("x").alias("n_far"), F.count("*").alias("n_both"),
-                                                            F.min("x").alias("least"))
-                         .filter(F.least("n_far", F.col("n_both") - F.col("n_far")) > (_FEW if number < _ROUNDS else 2 ** 62))
-                         .select("hub", "change", F.col("least.x").alias("new_hub")), f"crowded/{number}")
-        # Two that are both far from the hub meet once, the one with fewer changes as y.
-        once = F.col("n_y").isNull() | (F.struct("n_y", "y") < F.struct("n_x", "x"))
-        beyond = (far.join(crowded, ["hub", "change"], "left_anti").join(near, ["hub", "change"]).filter(once)
-                  .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("hub").alias("hub")))
-        to_hub = compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc").alias("b"))
-        links.append(stored(to_hub.unionByName(_linked_beyond(beyond, compared, percent)), f"links/{number}"))
-        if crowded.isEmpty():
-            break
-        members = far.select("hub", "change", F.col("x").alias("doc"), F.lit(False).alias("settled")).unionByName(
-            near.select("hub", "change", F.col("y").alias("doc"), F.col("n_y").isNull().alias("settled")))
-        pairs = stored(members.join(crowded, ["hub", "change"]).filter("doc <> new_hub").groupBy(F.col("new_hub").alias("hub"), "doc")
-                       .agg(F.min("settled").alias("settled")), f"pairs/{number}")
-    return reduce(DataFrame.unionByName, links)
-
-
-def _linked_beyond(beyond: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Which pairs ``(hub, x, y)`` are similar, by what both change against the hub."""
-    side = compared.select("hub", "doc", "hub_size", "added", "removed", "changes")
-    one, other = (side.select("hub", F.col("doc").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in side.columns[2:]])
-                  for name in ("x", "y"))
-    shared = F.size(F.array_intersect("changes_x", "changes_y"))
-    return beyond.join(one, ["hub", "x"]).join(other, ["hub", "y"]).filter(_similar(
-        F.col("hub_size_x") - F.col("removed_x") - F.col("removed_y") + shared,
-        F.col("hub_size_x") + F.col("added_x") + F.col("added_y") - shared, percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    compared = stored(_compared(pairs, texts, words), "compared").withColumn(
+        "is_far", ~_similar(F.col("hub_size") - F.col("removed"), F.col("hub_size") + F.col("added"), percent))
+    to_hub = compared.filter("NOT is_far").select(F.col("hub").alias("a"), F.col("doc").alias("b"))
+    return stored(to_hub.unionByName(_links_beyond(compared, percent)), "links")
+
+
+def _shared_changes(changes: pa.ListArray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """How many changes each of some documents, given by their ``rows``, shares with every document, a few rows at a time."""
+    holders = np.repeat(np.arange(len(changes)), changes.value_lengths().to_numpy())
+    _, numbers, counts = np.unique(changes.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # What only one document changes is shared with none.
+    common = counts[numbers] > 1
+    holders, numbers = holders[common], np.unique(numbers[common], return_inverse=True)[1]
+    order = np.argsort(numbers, kind="stable")
+    holders, numbers = holders[order], numbers[order]
+    for start in range(0, len(rows), _ROWS):
+        some = rows[start:start + _ROWS]
+        shared = np.zeros((len(some), len(changes)))
+        for first in range(0, numbers[-1] + 1 if len(numbers) else 0, _COLUMNS):
+            part = slice(*np.searchsorted(numbers, [first, first + _COLUMNS]))
+            held = np.zeros((len(changes), _COLUMNS), np.float32)
+            held[holders[part], numbers[part] - first] = 1
+            shared += held[some] @ held.T
+        yield some, shared
+
+
+def _links_beyond(compared: DataFrame, percent: int) -> DataFrame:
+    """Links of documents far from their hub with others that share it, as few as connect them all."""
+    families = compared.groupBy("hub").agg(
+        F.count("*").alias("n"), F.count_if("is_far").alias("n_far"), F.sum(F.size("changes")).alias("n_changes")).filter(
+        "n > 1 AND n_far > 0").select("hub", F.ceil(F.greatest(
+            F.col("n") / _PART_DOCS, F.col("n_changes") / _PART_CHANGES)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("doc"), "parts").cast("int")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array("part")))
+
+    def connect(family: pa.Table) -> pa.Table:
+        docs, size, added, removed, is_far = (family[name].to_numpy() for name in ("doc", "hub_size", "added", "removed", "is_far"))
+        # Documents with one label are connected; those that link to the hub are from the start.
+        labels, links = np.where(is_far, np.arange(1, len(docs) + 1), 0), []
+        for rows, shared in _shared_changes(family["changes"].combine_chunks(), np.flatnonzero(is_far)):
+            linked = _similar(size - removed[rows, None] - removed + shared, size + added[rows, None] + added - shared, percent)
+            linked[np.arange(len(rows)), rows] = True
+            for row, similar in zip(rows, map(np.flatnonzero, linked)):
+                met, places = np.unique(labels[similar], return_index=True)
+                links += [(docs[row], docs[similar[place]]) for label, place in zip(met, places) if label != labels[row]]
+                if len(met) > 1:
+                    labels[np.isin(labels, met)] = met[0]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    # Dealt by parts, too, so that no task gets all parts of a large family.
+    return (compared.join(families, "hub").withColumn("part", part).withColumn("other", F.explode(others))
+            .withColumns({"one": F.least("part", "other"), "two": F.greatest("part", "other")}).repartition("hub", "one", "two")
+            .groupBy("hub", "one", "two").applyInArrow(connect, "a bigint, b bigint"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -223,11 +216,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = stored(_shingled(docs, words, percent), "sets")
     some = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets are one from here on, however many copies there are.
-    classes = some.groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    prefixes = (some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                .select("doc_id", "n_shingles", "oddity", F.explode("prefix").alias("shingle")))
+    classes = some.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+                                          F.first("oddity").alias("oddity"))
+    firsts = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "oddity")
+    # Most prefix shingles are in one document only, so what is known of the documents is added to the others.
+    prefixes = some.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("prefix").alias("shingle"))
     repeated = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    shared = stored(prefixes.join(repeated.select("shingle"), "shingle"), "shared")
+    shared = stored(prefixes.join(repeated.select("shingle"), "shingle"), "shared").join(firsts, "doc_id")
     smaller = F.ceil(F.col("n_shingles") * percent / 100)
     likely = shared.groupBy("doc_id", "n_shingles").count().filter(F.col("count") >= F.floor(smaller / 20) + 1)
     # Sets that link differ in size by less than one step, so they meet in the step of one of them or the next.
