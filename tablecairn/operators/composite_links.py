@@ -3,24 +3,27 @@
 A pair of columns refers to a key of two columns when every pair of its values
 is one of the key's. Comparing all pairs with all keys would read the tables
 over and over, so the search goes level by level. First single columns: where a
-value of one is missing in another, no pair can link the two. Then the pairs
-that are left, first by a few rows of their tables, which refute most chance
-matches, then by all rows. Each level is one shuffle of distinct values, whatever
-the number of candidates.
+value of one is missing in another, no pair can link the two. A part of the
+different values shows that for most columns. Then the pairs that are left, first
+by a few rows of their tables, which refute most chance matches, then by all rows.
+Each level is one shuffle of distinct values, whatever the number of candidates.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from tablecairn.operators.profile import PROBED_ROWS, composite_keys, is_scalar
+from tablecairn.operators.profile import PROBED_ROWS, PROBED_VALUES, composite_keys, is_scalar
 
 #: Bits that tell in which rows a value occurs: bit 0 in any, the others by the columns that are not null there.
 _BITS = 63
+#: Pairs of columns that share a number with a bit for each.
+_WORD = 63
 
 ColumnPair = tuple[str, str, str]
 
@@ -40,8 +43,21 @@ def _text(frame: DataFrame, name: str) -> Column:
     return c.cast("string")
 
 
+def _value(frame: DataFrame, name: str) -> Column:
+    """The value itself for numbers and times, which take less room than their texts, else its text."""
+    data_type = frame.schema[name].dataType
+    if isinstance(data_type, T.IntegralType):
+        return frame[f"`{name}`"].cast("long")
+    return frame[f"`{name}`"] if isinstance(data_type, (T.NumericType, T.DatetimeType)) else _text(frame, name)
+
+
 def _exploded(frame: DataFrame, entries: list[Column]) -> DataFrame:
-    return frame.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("entry")).select("entry.*")
+    return frame.select(F.explode(F.array(*entries)).alias("entry")).filter("entry IS NOT NULL").select("entry.*")
+
+
+def _is_probed(frame: DataFrame, name: str) -> Column:
+    """Whether a value is among those looked for first. Equal values are or are not in all columns of a kind."""
+    return F.pmod(F.xxhash64(_value(frame, name)), F.lit(PROBED_VALUES)) == 0
 
 
 def _bits(frames: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
@@ -57,7 +73,10 @@ def _bits(frames: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
 
 def _missing_values(frames: dict[str, DataFrame], bits: dict[tuple[str, str], int],
                     key_columns: set[tuple[str, str]]) -> dict[tuple, int]:
-    """For each column and key column of one kind, the bits of rows with a value that the key column lacks."""
+    """For each column and key column of one kind, the bits of rows with a value that the key column lacks.
+
+    One in ``PROBED_VALUES`` of the different values is looked for, in all rows.
+    """
     columns = list(bits)
     kinds = [_kind(frames[table].schema[name].dataType) for table, name in columns]
     parts = []
@@ -70,7 +89,7 @@ def _missing_values(frames: dict[str, DataFrame], bits: dict[tuple[str, str], in
                                          for bit, present in groups.items()], F.lit(1).cast("long"))
         own = [i for i, (of, _) in enumerate(columns) if of == table]
         parts.append(_exploded(frame.withColumn("_rows", rows), [
-            F.when(frame[f"`{columns[i][1]}`"].isNotNull(), F.struct(
+            F.when(frame[f"`{columns[i][1]}`"].isNotNull() & _is_probed(frame, columns[i][1]), F.struct(
                 F.lit(kinds[i]).alias("kind"), _text(frame, columns[i][1]).alias("value"), F.lit(i).alias("holder"),
                 F.col("_rows").alias("rows"))) for i in own]))
     values = reduce(DataFrame.unionByName, parts).groupBy("kind", "value", "holder").agg(F.bit_or("rows").alias("rows"))
@@ -100,10 +119,12 @@ def _candidates(frames: dict[str, DataFrame], keys: list[ColumnPair]) -> set[tup
             and may_hold((table, one), (table, two), (parent, first)) and may_hold((table, two), (table, one), (parent, second))}
 
 
-def _contained(frames: dict[str, DataFrame], candidates: set[tuple[ColumnPair, ColumnPair]],
-               n_rows: int | None = None) -> dict[tuple[ColumnPair, ColumnPair], int]:
-    """The candidates whose value pairs, of the first ``n_rows`` rows if given, all occur in the key, with their number."""
-    pairs = sorted({(False, child) for child, _ in candidates} | {(True, key) for _, key in candidates})
+def _common_values(frames: dict[str, DataFrame], pairs: list[tuple[bool, ColumnPair]], n_rows: int | None) -> dict[tuple, int]:
+    """How many different values each two of ``pairs``, all of the same kinds, have in common.
+
+    A value is shuffled once for all pairs that hold it, with a bit for each of them.
+    """
+    words = [f"held_{i}" for i in range(-(-len(pairs) // _WORD))]
     grouped = defaultdict(list)
     for number, (is_key, (table, one, two)) in enumerate(pairs):
         grouped[table, is_key].append((number, one, two))
@@ -111,16 +132,31 @@ def _contained(frames: dict[str, DataFrame], candidates: set[tuple[ColumnPair, C
     for (table, is_key), members in grouped.items():
         frame = frames[table]
         entries = [F.when(frame[f"`{one}`"].isNotNull() & frame[f"`{two}`"].isNotNull(), F.struct(
-            _text(frame, one).alias("one"), _text(frame, two).alias("two"), F.lit(number).alias("holder")))
+            _value(frame, one).alias("one"), _value(frame, two).alias("two"),
+            *[F.lit(1 << number % _WORD if i == number // _WORD else 0).cast("long").alias(word) for i, word in enumerate(words)]))
             for number, one, two in members]
         parts.append(_exploded(frame if is_key or n_rows is None else frame.limit(n_rows), entries))
-    if not parts:
-        return {}
-    together = (reduce(DataFrame.unionByName, parts).distinct().groupBy("one", "two")
-                .agg(F.sort_array(F.collect_list("holder")).alias("holders")).groupBy("holders").count())
-    common = (together.select("count", "holders", F.explode("holders").alias("child"))
-              .select("count", "child", F.explode("holders").alias("key")).groupBy("child", "key").agg(F.sum("count").alias("n")))
-    counts = {(pairs[r.child], pairs[r.key]): r.n for r in common.collect()}
+    # Few different sets of pairs hold a value together, so what follows is small.
+    together = (reduce(DataFrame.unionByName, parts).groupBy("one", "two").agg(*[F.bit_or(word).alias(word) for word in words])
+                .groupBy(*words).count())
+    holders = F.array_compact(F.array(*[F.when(F.getbit(words[number // _WORD], F.lit(number % _WORD)) == 1, F.lit(number))
+                                        for number in range(len(pairs))]))
+    common = (together.select("count", holders.alias("holders")).select("count", "holders", F.explode("holders").alias("first"))
+              .select("count", "first", F.explode("holders").alias("second")).groupBy("first", "second").agg(F.sum("count").alias("n")))
+    return {(pairs[r.first], pairs[r.second]): r.n for r in common.collect()}
+
+
+def _contained(frames: dict[str, DataFrame], candidates: set[tuple[ColumnPair, ColumnPair]],
+               n_rows: int | None = None) -> dict[tuple[ColumnPair, ColumnPair], int]:
+    """The candidates whose value pairs, of the first ``n_rows`` rows if given, all occur in the key, with their number."""
+    pairs = sorted({(False, child) for child, _ in candidates} | {(True, key) for _, key in candidates})
+    by_kinds = defaultdict(list)
+    for is_key, (table, *names) in pairs:
+        by_kinds[tuple(_kind(frames[table].schema[name].dataType) for name in names)].append((is_key, (table, *names)))
+    counts = {}
+    with ThreadPoolExecutor(8) as pool:  # values of different kinds never match
+        for part in pool.map(lambda alike: _common_values(frames, alike, n_rows), by_kinds.values()):
+            counts |= part
     sizes = {child: counts.get(((False, child), (False, child)), 0) for child, _ in candidates}
     return {(child, key): sizes[child] for child, key in candidates
             if counts.get(((False, child), (True, key)), 0) == sizes[child]}

@@ -117,7 +117,7 @@ def approx_column_distinct(frames: dict[str, DataFrame], lg_k: int = HLL_LG_K) -
 
 #: Rows in which repeated values are looked for before the whole table is searched.
 PROBED_ROWS = 10_000
-#: Then they are looked for among one in so many values of a column, with all rows that hold them.
+#: Then they are looked for among one in so many different values, with all rows that hold them.
 PROBED_VALUES = 64
 
 
@@ -135,10 +135,11 @@ def _with_repeats(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tupl
     return {names for i, names in enumerate(column_sets) if row[f"n_{i}"] > row[f"d_{i}"]}
 
 
-def _with_repeats_of_some_values(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
-    """The column sets in which two rows agree, among rows that hold one of a few values in the set's first column.
+def _with_repeats_of_some_values(df: DataFrame, column_sets: list[tuple[str, ...]], one_in: int = PROBED_VALUES) -> set[tuple[str, ...]]:
+    """The column sets in which two rows agree, looked for among one in ``one_in`` of the different values of each set.
 
-    Rows that agree hold the same value there, so a part of the values shows that part of the repeats.
+    Rows that agree have the same values, so a part of the values shows that part of the repeats. The
+    part is taken of a set's values together, as one of its columns may have too few to take a part of.
     """
     names = sorted({name for names in column_sets for name in names})
     hashed = df.select(*[F.when(df[f"`{name}`"].isNotNull(), F.xxhash64(df[f"`{name}`"])).alias(f"a{i}") for i, name in enumerate(names)],
@@ -147,10 +148,10 @@ def _with_repeats_of_some_values(df: DataFrame, column_sets: list[tuple[str, ...
     for number, columns in enumerate(column_sets):
         places = [names.index(name) for name in columns]
         present = reduce(Column.__and__, [F.col(f"a{i}").isNotNull() for i in places])
-        entries.append(F.when((F.pmod(f"a{places[0]}", F.lit(PROBED_VALUES)) == 0) & present, F.struct(
-            F.lit(number).alias("number"), F.xxhash64(*[f"a{i}" for i in places]).alias("a"),
-            F.xxhash64(*[f"b{i}" for i in places]).alias("b"))))
-    found = (hashed.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("entry")).select("entry.*")
+        together = F.xxhash64(*[f"a{i}" for i in places])
+        entries.append(F.when((F.pmod(together, F.lit(one_in)) == 0) & present, F.struct(
+            F.lit(number).alias("number"), together.alias("a"), F.xxhash64(*[f"b{i}" for i in places]).alias("b"))))
+    found = (hashed.select(F.explode(F.array(*entries)).alias("entry")).filter("entry IS NOT NULL").select("entry.*")
              .groupBy("number", "a", "b").count().filter("count > 1").select("number").distinct())
     return {column_sets[r.number] for r in found.collect()}
 
@@ -163,7 +164,7 @@ def repeated_column_sets(df: DataFrame, column_sets: list[tuple[str, ...]]) -> s
     those left are counted over the whole table.
     Texts are compared by their SHA-256, which keeps long ones out of the shuffle.
     """
-    found = _with_repeats(df.limit(PROBED_ROWS), column_sets) if column_sets else set()
+    found = _with_repeats_of_some_values(df.limit(PROBED_ROWS), column_sets, one_in=1) if column_sets else set()
     for search in (_with_repeats_of_some_values, _with_repeats):
         left = [names for names in column_sets if names not in found]
         found |= search(df, left) if left else set()

@@ -44,3 +44,12 @@ def test_same_links_as_comparing_everything(spark):
 def test_tables_without_rows_have_no_links(spark):
     frames = {name: spark.createDataFrame([], "a int, b int") for name in ("one", "other")}
     assert composite_links(spark, frames).collect() == []
+
+
+def test_more_pairs_than_bits_in_a_number(spark):
+    counts = [f"c{i}" for i in range(9)]
+    tables = {"cells": (["row", "place"], [(row, place) for row in range(6) for place in range(6)]),
+              "readings": (counts, [tuple((step * (i + 2) + i) % (6 + i // 8) for i in range(9)) for step in range(20)])}
+    frames = {name: spark.createDataFrame(rows, ", ".join(f"{column} int" for column in columns)) for name, (columns, rows) in tables.items()}
+    found = {tuple(r)[:-1] for r in composite_links(spark, frames).collect()}
+    assert found == _brute_force(tables) and len(found) > 50

@@ -4,7 +4,10 @@ import datetime as dt
 import decimal
 from itertools import combinations
 
-from tablecairn.operators.profile import column_uniqueness, composite_keys
+import pytest
+
+from tablecairn.operators import profile
+from tablecairn.operators.profile import column_uniqueness, composite_keys, repeated_column_sets
 
 SCHEMA = ("i int, wide long, flag boolean, d date, ts timestamp, price decimal(10,2), "
           "big decimal(30,2), name string, same string, x double, lone int, empty int")
@@ -57,3 +60,15 @@ def test_composite_keys_against_all_pairs_of_rows(spark):
                     and len(set(zip(one, other))) == len(given)):
                 expected.add((table, names[i], names[j], len(given)))
     assert expected and {tuple(r) for r in composite_keys(spark, tables).collect()} == expected
+
+
+def test_many_repeats_are_found_without_counting_the_table(spark, monkeypatch):
+    # Two rows agree only beyond the first 20,000, and one of the columns has few values.
+    df = spark.range(0, 40_000, 1, 2).selectExpr("id % 2 AS side", "id % 20000 AS place")
+    monkeypatch.setattr(profile, "_with_repeats", lambda df, column_sets: pytest.fail(f"counted {column_sets}"))
+    assert repeated_column_sets(df, [("side", "place")]) == {("side", "place")}
+
+
+def test_equal_numbers_have_equal_hashes(spark):
+    # Repeats are looked for by hash, so zeros of both signs must share one.
+    assert spark.sql("SELECT xxhash64(-0.0D) = xxhash64(0.0D) AND xxhash64(float('-0.0')) = xxhash64(float('0.0')) AS same").first().same
