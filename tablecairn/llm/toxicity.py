@@ -97,6 +97,17 @@ def toxicity(grammar: Grammar) -> Callable[[str], Column]:
     return score
 
 
+def match_counts(texts: DataFrame, grammar: Grammar) -> DataFrame:
+    """``symbol, texts, toxic``: how many of the labelled ``texts`` have each match as their strongest, null for none.
+
+    Rows without a match stay in. A filter on ``symbol`` would be moved before the grouping, where every text is
+    scored for it a second time, in a second Python process for each running task.
+    """
+    strongest = F.coalesce(*[F.when(F.contains("matches", F.lit(symbol)), F.lit(symbol)) for symbol in PRIOR])
+    return (texts.select("toxic", toxicity(grammar)("text")["matches"].alias("matches")).groupBy(strongest.alias("symbol"))
+            .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")))
+
+
 def fit_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
     """Learn insults and match weights from ``labels`` (``doc_id, toxic``) on at most ``FITTED_DOCUMENTS`` texts.
 
@@ -125,11 +136,9 @@ def fit_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
         *[F.substring("word", 1, size) for size in STEM_LENGTHS]))), LEAST_TEXTS)
     grammar = Grammar(whole, stems)
 
-    strongest = F.coalesce(*[F.when(F.contains("matches", F.lit(symbol)), F.lit(symbol)) for symbol in PRIOR])
-    seen = (texts.select("toxic", toxicity(grammar)("text")["matches"].alias("matches")).groupBy(strongest.alias("symbol"))
-            .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).filter("symbol IS NOT NULL").collect())
-    for row in seen:
-        grammar.weights[row.symbol] = ((row.toxic + PRIOR_WEIGHT * PRIOR[row.symbol]) / (row.texts + PRIOR_WEIGHT))
+    for row in match_counts(texts, grammar).collect():
+        if row.symbol:
+            grammar.weights[row.symbol] = ((row.toxic + PRIOR_WEIGHT * PRIOR[row.symbol]) / (row.texts + PRIOR_WEIGHT))
     return grammar
 
 

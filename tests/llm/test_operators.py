@@ -21,7 +21,7 @@ from tablecairn.llm.packing import binary_lengths, power_of_two_sequences
 from tablecairn.llm.token_counts import count_tokens
 from tablecairn.llm.token_shards import (WaveletMatrix, read_matrix, read_token_shards, shard_starts,
                                          write_token_shards)
-from tablecairn.llm.toxicity import Grammar, fit_grammar, score_toxicity
+from tablecairn.llm.toxicity import Grammar, fit_grammar, match_counts, score_toxicity
 from tablecairn.llm.vector_search import nearest_vectors
 from tablecairn.llm.word_hashes import shingle_sets
 from tablecairn.session import run_folder
@@ -319,6 +319,14 @@ def test_toxicity_on_documents_held_out_of_fitting(spark, sf001, docs, nothing):
     assert score_toxicity(nothing, grammar).count() == 0
 
 
+def test_match_counts_score_each_text_once(spark):
+    # Made-up texts.
+    texts = spark.createDataFrame([("what a blockhead", 1), ("not a blockhead", 0), ("a fine day", 0)], "text string, toxic int")
+    counted = match_counts(texts, Grammar({"blockhead"}, set()))
+    assert sorted(map(tuple, counted.collect()), key=str) == [("I", 1, 1), ("n", 1, 0), (None, 1, 0)]
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(3)
     vectors = random.standard_normal((1500, 24)) + 2 * random.standard_normal((5, 24))[random.integers(0, 5, 1500)]
