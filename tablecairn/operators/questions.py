answer_regressions: shuffle a request's text once, and only unanswered requests back to their question

Symptom: answer_regressions wrote 740 MB of shuffle data for 0.10 GB of input, and every job that routes requests shuffled all requests three times.
Evidence: Routing removed copies of requests once for the routes, once for the history timeline and once more to attach its flags, each time with the question's text. Then every request was shuffled by its question a second time to find the few that came after the last answer.
Fix: Only requests with a session enter the timeline, without their text, and its flags join the routes directly. answer_regressions stores only the columns of the routes that it reads, and compares only requests that were not answered with their question's last answer.
Effect: at 1 GB of input CPU 1685 -> 1600 s, shuffle 7.28 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.52 GB, longest task 23 -> 31 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 7280 -> 5706 s, shuffle 50.76 -> 38.62 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 9.18 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1634 -> 1452 s, shuffle 7.35 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.53 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -56,8 +56,9 @@ def distinct_turns(turns: DataFrame) -> DataFrame:
 
 
 def history_flags(requests: DataFrame, turns: DataFrame) -> DataFrame:
-    """``(request_id, has_history)``: the session has a user or assistant turn
-    before the request and after the session's latest earlier reset.
+    """``(request_id, has_history)`` of each request with a session: whether the
+    session has a user or assistant turn before the request and after its latest
+    earlier reset.
 
     Turns and requests are merged into one timeline per session; a request
     has history exactly when the latest user, assistant or reset turn before
@@ -70,17 +71,14 @@ def history_flags(requests: DataFrame, turns: DataFrame) -> DataFrame:
                       F.when(F.col("role") == "reset", 1).otherwise(0).alias("_order"),
                       F.lit(None).cast("long").alias("request_id"))
               .filter(F.col("session_id").isNotNull()))
-    probes = (requests.select(_session().alias("session_id"), F.unix_micros("received_at").alias("_t"),
-                              F.lit(-1).alias("_order"), "request_id")
-              .filter(F.col("session_id").isNotNull()))
+    probes = distinct_requests(requests.filter(_session().isNotNull())).select(
+        "session_id", F.unix_micros("received_at").alias("_t"), F.lit(-1).alias("_order"), "request_id")
     timeline = events.unionByName(probes)
     latest = F.when(F.col("request_id").isNull(), F.struct("_t", "_order"))
     scanned = running(timeline, ["session_id"], "_t", {"_last": ("max", latest)},
                       bucket_width=_HOUR_MICROS, tiebreak=["_order"])
-    flagged = (scanned.filter(F.col("request_id").isNotNull())
-               .select("request_id", (F.col("_last._order") == 0).alias("has_history")))
-    return (requests.select("request_id").join(flagged, "request_id", "left")
-            .select("request_id", F.coalesce("has_history", F.lit(False)).alias("has_history")))
+    return (scanned.filter(F.col("request_id").isNotNull())
+            .select("request_id", F.coalesce(F.col("_last._order") == 0, F.lit(False)).alias("has_history")))
 
 
 def current_hashes(sources: DataFrame) -> DataFrame:
@@ -96,15 +94,15 @@ def cache_routes(requests: DataFrame, sources: DataFrame, cache: DataFrame, turn
     schema hash; the key's highest-version SQL is served.
     """
     reqs = answerable(requests).withColumn("question_key", question_key("question"))
-    flags = history_flags(reqs, turns)
     # a key is usable when any of its entries carries the source's current hash
     usable = (cache.join(current_hashes(sources), "source_id")
               .groupBy("source_id", "question_key")
               .agg(F.max_by("sql", "version").alias("latest_sql"),
                    F.max(F.col("schema_hash") == F.col("current_hash")).alias("_current"))
               .filter("_current").select("source_id", "question_key", "latest_sql"))
-    routed = reqs.join(flags, "request_id").join(usable, ["source_id", "question_key"], "left")
-    bypass = (F.coalesce("use_cache", F.lit(True)) == F.lit(False)) | F.col("has_history")
+    routed = (reqs.join(history_flags(requests, turns), "request_id", "left")
+              .join(usable, ["source_id", "question_key"], "left"))
+    bypass = (F.coalesce("use_cache", F.lit(True)) == F.lit(False)) | F.coalesce("has_history", F.lit(False))
     route = F.when(bypass, "bypass").when(F.col("latest_sql").isNotNull(), "hit").otherwise("miss")
     return routed.select("request_id", "source_id", _session().alias("session_id"), "question", "received_at",
                          F.coalesce("explain", F.lit(False)).alias("explain"),

@@ -23,9 +23,9 @@ def routes(spark: SparkSession, base_dir: str) -> DataFrame:
                           _t(spark, base_dir, "sql_cache_entries"), _t(spark, base_dir, "chat_turns"))
 
 
-def written_routes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The routes as a written table, for jobs that read them more than once."""
-    return stored(routes(spark, base_dir), run_folder(spark, "routes"))
+def written_routes(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The routes as a written table, for jobs that read them more than once; with ``columns``, only those."""
+    return stored(routes(spark, base_dir).select(*columns or "*"), run_folder(spark, "routes"))
 
 
 def request_intake(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,7 +155,7 @@ def sql_table_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def answer_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions that used to be answered and now fail, and whether a schema change came in between."""
-    r = written_routes(spark, base_dir)
+    r = written_routes(spark, base_dir, "request_id", "source_id", "question_key", "received_at", "route", "cached_sql")
     statuses = stored(outcomes(spark, base_dir, r).select("request_id", "status"), run_folder(spark, "statuses"))
     return mon.answer_regressions(r, statuses,
                                   schema_changes(_t(spark, base_dir, "raw_catalog_captures")))
