@@ -81,3 +81,13 @@ def test_full_context_is_built_once_for_a_schema(spark, tiny, monkeypatch):
     monkeypatch.setattr(context, "build_contexts", None)  # a second build would fail
     assert context.current_context(spark, tiny, 1, table).collect() == first
     assert len(first) == 1 and "relation orders of size" in first[0].context and table.version() == 1
+
+
+def test_versions_and_routes_are_worked_out_once(spark, tiny, monkeypatch):
+    numbered, given = [], []
+    versions, read = context.schema_versions, context.versions_read
+    monkeypatch.setattr(context, "schema_versions", lambda captures: numbered.append(captures) or versions(captures))
+    monkeypatch.setattr(context, "versions_read", lambda *tables: given.extend(tables) or read(*tables))
+    context.context_reuse(spark, tiny)
+    assert len(numbered) == 1 and len(given) == 2
+    assert not any(name in path for table in given for path in table.inputFiles() for name in ("question_requests", "raw_catalog"))
