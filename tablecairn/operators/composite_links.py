@@ -16,9 +16,9 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F, types as T
 
-from tablecairn.operators.profile import PROBED_ROWS, PROBED_VALUES, composite_keys, is_scalar
+from tablecairn.operators.profile import PROBED_ROWS, PROBED_VALUES, composite_keys, present_values
 
 #: Bits that tell in which rows a value occurs: bit 0 in any, the others by the columns that are not null there.
 _BITS = 63
@@ -60,14 +60,12 @@ def _is_probed(frame: DataFrame, name: str) -> Column:
     return F.pmod(F.xxhash64(_value(frame, name)), F.lit(PROBED_VALUES)) == 0
 
 
-def _bits(frames: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
+def _bits(present: dict[str, list[Row]]) -> dict[tuple[str, str], int]:
     """The bit of each column that holds nulls, and 0 for those without. Columns of very wide tables share bits."""
     bits = {}
-    for table, frame in frames.items():
-        names = [f.name for f in frame.schema.fields if is_scalar(f.dataType)]
-        nulls = frame.agg(*[F.count_if(frame[f"`{name}`"].isNull()).alias(str(i)) for i, name in enumerate(names)]).first()
-        holed = [name for i, name in enumerate(names) if nulls[i]]
-        bits |= {(table, name): 0 for name in names} | {(table, name): 1 + i % (_BITS - 1) for i, name in enumerate(holed)}
+    for table, columns in present.items():
+        holed = [r.column_name for r in columns if r.n_present < r.n_rows]
+        bits |= {(table, r.column_name): 0 for r in columns} | {(table, name): 1 + i % (_BITS - 1) for i, name in enumerate(holed)}
     return bits
 
 
@@ -105,9 +103,10 @@ def _missing_values(frames: dict[str, DataFrame], bits: dict[tuple[str, str], in
     return {(columns[r.holder], columns[r.key]): r.rows for r in lacking.collect()}
 
 
-def _candidates(frames: dict[str, DataFrame], keys: list[ColumnPair]) -> set[tuple[ColumnPair, ColumnPair]]:
+def _candidates(frames: dict[str, DataFrame], keys: list[ColumnPair],
+                present: dict[str, list[Row]]) -> set[tuple[ColumnPair, ColumnPair]]:
     """Pairs of columns and keys that no single column rules out."""
-    bits = _bits(frames)
+    bits = _bits(present)
     missing = _missing_values(frames, bits, {(table, name) for table, *names in keys for name in names})
     kind = {(table, name): _kind(frames[table].schema[name].dataType) for table, name in bits}
 
@@ -122,20 +121,21 @@ def _candidates(frames: dict[str, DataFrame], keys: list[ColumnPair]) -> set[tup
 def _common_values(frames: dict[str, DataFrame], pairs: list[tuple[bool, ColumnPair]], n_rows: int | None) -> dict[tuple, int]:
     """How many different values each two of ``pairs``, all of the same kinds, have in common.
 
-    A value is shuffled once for all pairs that hold it, with a bit for each of them.
+    A value is shuffled once for all pairs that hold it, with a bit for each of them. A table is
+    read once for all its pairs; only with ``n_rows`` its keys, looked up in all rows, are apart.
     """
     words = [f"held_{i}" for i in range(-(-len(pairs) // _WORD))]
     grouped = defaultdict(list)
     for number, (is_key, (table, one, two)) in enumerate(pairs):
-        grouped[table, is_key].append((number, one, two))
+        grouped[table, n_rows is None or is_key].append((number, one, two))
     parts = []
-    for (table, is_key), members in grouped.items():
+    for (table, is_whole), members in grouped.items():
         frame = frames[table]
         entries = [F.when(frame[f"`{one}`"].isNotNull() & frame[f"`{two}`"].isNotNull(), F.struct(
             _value(frame, one).alias("one"), _value(frame, two).alias("two"),
             *[F.lit(1 << number % _WORD if i == number // _WORD else 0).cast("long").alias(word) for i, word in enumerate(words)]))
             for number, one, two in members]
-        parts.append(_exploded(frame if is_key or n_rows is None else frame.limit(n_rows), entries))
+        parts.append(_exploded(frame if is_whole else frame.limit(n_rows), entries))
     # Few different sets of pairs hold a value together, so what follows is small.
     together = (reduce(DataFrame.unionByName, parts).groupBy("one", "two").agg(*[F.bit_or(word).alias(word) for word in words])
                 .groupBy(*words).count())
@@ -175,10 +175,11 @@ def composite_links(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFr
     tells links whose columns are named alike from those that may hold by
     chance. Only names and counts of columns reach Spark's driver.
     """
-    keys = [(r.table_name, r.column_1, r.column_2) for r in composite_keys(spark, frames).collect()]
+    present = present_values(frames)
+    keys = [(r.table_name, r.column_1, r.column_2) for r in composite_keys(spark, frames, present).collect()]
     found = {}
     if keys:
-        found = _contained(frames, set(_contained(frames, _candidates(frames, keys), PROBED_ROWS)))
+        found = _contained(frames, set(_contained(frames, _candidates(frames, keys, present), PROBED_ROWS)))
     rows = [(*child, *key, n_pairs, all(_stem(a) == _stem(b) for a, b in zip(child[1:], key[1:])))
             for (child, key), n_pairs in sorted(found.items()) if n_pairs]
     return spark.createDataFrame(rows, "child_table string, child_column_1 string, child_column_2 string, parent_table string, "

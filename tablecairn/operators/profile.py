@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F, types as T
 
 SAMPLE_TEXT_LIMIT = 80
 
@@ -156,15 +156,18 @@ def _with_repeats_of_some_values(df: DataFrame, column_sets: list[tuple[str, ...
     return {column_sets[r.number] for r in found.collect()}
 
 
-def repeated_column_sets(df: DataFrame, column_sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
+def repeated_column_sets(df: DataFrame, column_sets: list[tuple[str, ...]], n_rows: int | None = None) -> set[tuple[str, ...]]:
     """The column sets that do not identify rows: two rows without nulls agree in all their columns.
 
     Equal values in any few rows prove that, so most sets are settled on
     ``PROBED_ROWS`` rows, and most others on the rows of a few values. Only
-    those left are counted over the whole table.
+    those left are counted over the whole table. If the table is known to have
+    no more than ``PROBED_ROWS`` rows, by ``n_rows``, the first look saw all.
     Texts are compared by their SHA-256, which keeps long ones out of the shuffle.
     """
     found = _with_repeats_of_some_values(df.limit(PROBED_ROWS), column_sets, one_in=1) if column_sets else set()
+    if n_rows is not None and n_rows <= PROBED_ROWS:
+        return found
     for search in (_with_repeats_of_some_values, _with_repeats):
         left = [names for names in column_sets if names not in found]
         found |= search(df, left) if left else set()
@@ -195,17 +198,31 @@ def column_uniqueness(spark: SparkSession, frames: dict[str, DataFrame],
                                        "n_null bigint, is_unique boolean")
 
 
-def composite_keys(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    """Pairs of columns without nulls that identify the rows of a table where neither column does alone."""
+def present_values(frames: dict[str, DataFrame]) -> dict[str, list[Row]]:
+    """Per table, ``column_name, n_rows, n_present`` of each scalar column by name, from one scan of the table."""
+    def of_table(df: DataFrame) -> list[Row]:
+        names = sorted(f.name for f in df.schema.fields if is_scalar(f.dataType))
+        return _stats("", df, names, {"n_present": F.count}).collect() if names else []
+
+    with ThreadPoolExecutor(8) as pool:
+        return dict(zip(frames, pool.map(of_table, frames.values())))
+
+
+def composite_keys(spark: SparkSession, frames: dict[str, DataFrame], present: dict[str, list[Row]] | None = None) -> DataFrame:
+    """Pairs of columns without nulls that identify the rows of a table where neither column does alone.
+
+    ``present`` holds the tables' ``present_values``, if they are known already.
+    """
+    present = present_values(frames) if present is None else present
+
     def of_table(item: tuple[str, DataFrame]) -> list[tuple]:
         name, df = item
-        names = sorted(f.name for f in df.schema.fields if is_scalar(f.dataType))
-        stats = _stats(name, df, names, {"n_present": F.count}).collect() if names else []
-        whole = [(r.column_name,) for r in stats if r.n_present == r.n_rows]
-        alone = sorted(column for column, in repeated_column_sets(df, whole))
+        whole = [(r.column_name,) for r in present[name] if r.n_present == r.n_rows]
+        n_rows = present[name][0].n_rows if whole else 0
+        alone = sorted(column for column, in repeated_column_sets(df, whole, n_rows))
         pairs = list(combinations(alone, 2))
-        repeated = repeated_column_sets(df, pairs)
-        return [(name, *pair, stats[0].n_rows) for pair in pairs if pair not in repeated]
+        repeated = repeated_column_sets(df, pairs, n_rows)
+        return [(name, *pair, n_rows) for pair in pairs if pair not in repeated]
 
     with ThreadPoolExecutor(8) as pool:
         rows = [row for part in pool.map(of_table, frames.items()) for row in part]

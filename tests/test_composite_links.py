@@ -2,6 +2,7 @@
 
 from itertools import combinations, permutations
 
+from tablecairn.operators import composite_links as links, profile
 from tablecairn.operators.composite_links import composite_links
 
 #: Made-up tables. A shelf is known by hall and number; items refer to it, some without a number or a hall.
@@ -53,3 +54,15 @@ def test_more_pairs_than_bits_in_a_number(spark):
     frames = {name: spark.createDataFrame(rows, ", ".join(f"{column} int" for column in columns)) for name, (columns, rows) in tables.items()}
     found = {tuple(r)[:-1] for r in composite_links(spark, frames).collect()}
     assert found == _brute_force(tables) and len(found) > 50
+
+
+def test_tables_are_not_read_again_for_what_is_known(spark, monkeypatch):
+    tables = {"shelves": (["hall", "number"], [row[:2] for row in SHELVES]), "boxes": (["b_hall", "b_number"], [row[:2] for row in SHELVES[3:]] * 2),
+              "crates": (["c_hall", "c_number"], [row[:2] for row in SHELVES[3:]])}
+    frames = {name: spark.createDataFrame(rows, ", ".join(f"{column} int" for column in columns)) for name, (columns, rows) in tables.items()}
+    reads, exploded = [], links._exploded
+    monkeypatch.setattr(links, "_exploded", lambda frame, entries: reads.append(frame) or exploded(frame, entries))
+    monkeypatch.setattr(profile, "_with_repeats", None)  # a count over whole tables would fail; the first look sees them whole
+    assert {tuple(r)[:-1] for r in composite_links(spark, frames).collect()} == _brute_force(tables)
+    # once for single columns, then by a few rows with two tables' keys in whole, then once for all pairs
+    assert len(reads) == 3 + 5 + 3
